@@ -37,7 +37,12 @@ def review_tokens(review: DataFrame, stop_words: Sequence[str] = STOP_WORDS) ->
 
 
 def _words(review: DataFrame, keep_stop_words: bool = False) -> DataFrame:
-    words = review.select(F.explode(word_array("text")).alias("word")).filter(F.col("word") != "")
+    return words_of_arrays(review.select(word_array("text").alias("words")), keep_stop_words)
+
+
+def words_of_arrays(arrays: DataFrame, keep_stop_words: bool = False) -> DataFrame:
+    """One ``word`` row per non-empty token of a ``words`` array column."""
+    words = arrays.select(F.explode("words").alias("word")).filter(F.col("word") != "")
     return words if keep_stop_words else words.filter(_not_stop_word(F.col("word")))
 
 
@@ -55,6 +60,11 @@ def top_words(review: DataFrame, n: int = 20) -> DataFrame:
     return _top(_words(review), n)
 
 
+def top_words_of_arrays(arrays: DataFrame, n: int = 20) -> DataFrame:
+    """:func:`top_words` over an already tokenised ``words`` array column."""
+    return _top(words_of_arrays(arrays), n)
+
+
 def top_positive_words(review: DataFrame, min_stars: float = 3.0, n: int = 10) -> DataFrame:
     """Most frequent words in reviews rated at least ``min_stars``."""
     return _top(_words(review.filter(F.col("stars") >= min_stars)), n)
@@ -174,8 +184,13 @@ def word_pairs(review: DataFrame, min_count: int = 6) -> DataFrame:
     Stop words are kept.  Pairs are formed by zipping the token list with
     itself shifted by one, so they never span reviews.
     """
-    w = word_array("text")
-    shifted = review.filter(F.col("text").isNotNull()).select(w.alias("w")).filter(F.size("w") >= 2)
+    arrays = review.filter(F.col("text").isNotNull()).select(word_array("text").alias("words"))
+    return pairs_of_arrays(arrays, min_count)
+
+
+def pairs_of_arrays(arrays: DataFrame, min_count: int = 6) -> DataFrame:
+    """Ordered adjacent pairs of a ``words`` array column, kept when seen ``min_count`` times."""
+    shifted = arrays.select(F.col("words").alias("w")).filter(F.size("w") >= 2)
     shifted = shifted.select(
         F.slice("w", 1, F.size("w") - 1).alias("source"), F.slice("w", 2, F.size("w") - 1).alias("target")
     )
