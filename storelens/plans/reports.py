@@ -157,10 +157,10 @@ def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
 # Long rankings are cut to this many rows when read, in these orders.
 READ_LIMIT = 10
 READ_ORDERS = {
-    "business_checkin_ranking": [F.desc("total_checkins"), F.asc_nulls_last("name"), F.asc_nulls_last("city")],
-    "city_checkin_ranking": [F.desc("total_checkins"), F.asc_nulls_last("city")],
-    "top_reviewers": [F.desc_nulls_last("review_count"), F.asc("user_id")],
-    "reviewer_leaderboard": [F.desc("review_counts"), F.asc("user_id")],
+    "business_checkin_ranking": (("total_checkins", "desc"), ("name", "asc_nulls_last"), ("city", "asc_nulls_last")),
+    "city_checkin_ranking": (("total_checkins", "desc"), ("city", "asc_nulls_last")),
+    "top_reviewers": (("review_count", "desc_nulls_last"), ("user_id", "asc")),
+    "reviewer_leaderboard": (("review_counts", "desc"), ("user_id", "asc")),
 }
 
 
@@ -170,7 +170,7 @@ def read_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     for name, path in sorted(latest_paths(spark, target).items()):
         df = spark.read.parquet(path)
         if name in READ_ORDERS:
-            df = df.orderBy(*READ_ORDERS[name]).limit(READ_LIMIT)
+            df = df.orderBy(*[getattr(F, how)(c) for c, how in READ_ORDERS[name]]).limit(READ_LIMIT)
         out[name] = df
     return out
 
