@@ -96,23 +96,24 @@ def competitor_pairs(
     )
 
     dist = haversine_km(F.col("t_lat"), F.col("t_lon"), F.col("latitude"), F.col("longitude"))
-    common = F.array_sort(F.array_intersect(F.col("t_cats"), F.col("cats")))
+    shared = F.array_intersect(F.col("t_cats"), F.col("cats"))
+    # One condition, cheapest tests first: Spark evaluates a conjunction left to right and a
+    # filter written after the join would be merged in front of these, putting trigonometry first.
     cond = (
         (F.col("t_clat") == F.col("clat"))
         & (F.col("t_clon") == F.col("clon"))
         & (F.col("t_cat") == F.col("cat"))
-        & (F.col("t_id") != F.col("business_id"))
         & (F.col("stars") >= F.col("t_stars"))
         & (F.abs(F.col("latitude") - F.col("t_lat")) <= box_deg)
         & (F.abs(F.col("longitude") - F.col("t_lon")) <= box_deg)
+        & (F.col("t_id") != F.col("business_id"))
+        & (F.col("cat") == F.array_min(shared))
+        & (dist <= max_km)
     )
-    joined = t.join(c, cond, "inner").withColumn("distance_km", dist).withColumn("common", common)
-    return joined.filter(
-        (F.col("distance_km") <= max_km) & (F.col("cat") == F.col("common")[0])
-    ).select(
+    return t.join(c, cond, "inner").select(
         F.col("t_id").alias("target_id"),
-        "business_id", "name", "stars", "attributes", "distance_km",
-        F.col("common").alias("common_categories"),
+        "business_id", "name", "stars", "attributes", dist.alias("distance_km"),
+        F.array_sort(shared).alias("common_categories"),
         "attr_keys", "has_price", "price",
     )
 
