@@ -76,8 +76,10 @@ def business_attributes(business: DataFrame) -> DataFrame:
     """
     return business.select(
         "business_id",
-        F.explode(raw_attribute_map("attributes")).alias("attribute", "raw"),
-    ).select("business_id", "attribute", normalize_value("raw").alias("value"))
+        F.explode_outer(raw_attribute_map("attributes")).alias("attribute", "raw"),
+    ).filter(F.col("attribute").isNotNull()).select(
+        "business_id", "attribute", normalize_value("raw").alias("value")
+    )
 
 
 def attribute_paths(business: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -91,8 +93,8 @@ def attribute_paths(business: DataFrame, max_depth: int = 3) -> DataFrame:
     """
     rows = business.select(
         "business_id",
-        F.explode(raw_attribute_map("attributes")).alias("attribute_path", "raw"),
-    )
+        F.explode_outer(raw_attribute_map("attributes")).alias("attribute_path", "raw"),
+    ).filter(F.col("attribute_path").isNotNull())
     for _ in range(max_depth - 1):
         child = F.when(F.col("raw").rlike(r"^\s*\{"), parse_object("raw"))
         here = F.array(F.struct(F.col("attribute_path").alias("p"), F.col("raw").alias("r")))
@@ -104,6 +106,6 @@ def attribute_paths(business: DataFrame, max_depth: int = 3) -> DataFrame:
             ),
         )
         rows = rows.select(
-            "business_id", F.explode(F.when(child.isNull(), here).otherwise(below)).alias("e")
-        ).select("business_id", F.col("e.p").alias("attribute_path"), F.col("e.r").alias("raw"))
+            "business_id", F.explode_outer(F.when(child.isNull(), here).otherwise(below)).alias("e")
+        ).filter(F.col("e").isNotNull()).select("business_id", F.col("e.p").alias("attribute_path"), F.col("e.r").alias("raw"))
     return rows.select("business_id", "attribute_path", normalize_value("raw").alias("value"))

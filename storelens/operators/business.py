@@ -104,7 +104,7 @@ def top_five_star_businesses(review: DataFrame, business: DataFrame, n: int = 5)
 def category_occurrences(business: DataFrame) -> DataFrame:
     """One row per category item of every business: ``business_id, category``."""
     return (
-        business.select("business_id", F.explode(split_items_raw("categories")).alias("category"))
+        business.select("business_id", F.explode_outer(split_items_raw("categories")).alias("category"))
         .filter(F.col("category") != "")
     )
 

@@ -18,7 +18,7 @@ from storelens.operators.sqlparts import ts
 def checkin_events(checkin: DataFrame) -> DataFrame:
     """One row per packed item: ``business_id, checkin_time`` (NULL when unparsable)."""
     return (
-        checkin.select("business_id", F.explode(split_items_raw("date")).alias("item"))
+        checkin.select("business_id", F.explode_outer(split_items_raw("date")).alias("item"))
         .filter(F.col("item") != "")
         .select("business_id", parse_time("item").alias("checkin_time"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import STOP_WORDS, word_array
+from storelens.sources.tables import spread
 
 # Tags counted by the word cloud: nouns and adjectives.
 WORD_CLOUD_TAGS = ("NN", "NNS", "NNPS", "JJ", "JJS")
@@ -30,19 +31,20 @@ def review_tokens(review: DataFrame, stop_words: Sequence[str] = STOP_WORDS) ->
     ``position`` counts tokens before stop words are removed.
     """
     return (
-        review.filter(F.col("text").isNotNull())
-        .select("review_id", F.posexplode(word_array("text")).alias("position", "word"))
+        spread(review.filter(F.col("text").isNotNull()).select("review_id", "text"))
+        .select("review_id", F.posexplode_outer(word_array("text")).alias("position", "word"))
         .filter((F.col("word") != "") & ~F.col("word").isin(*stop_words))
     )
 
 
 def _words(review: DataFrame, keep_stop_words: bool = False) -> DataFrame:
-    return words_of_arrays(review.select(word_array("text").alias("words")), keep_stop_words)
+    texts = spread(review.filter(F.col("text").isNotNull()).select("text"))
+    return words_of_arrays(texts.select(word_array("text").alias("words")), keep_stop_words)
 
 
 def words_of_arrays(arrays: DataFrame, keep_stop_words: bool = False) -> DataFrame:
     """One ``word`` row per non-empty token of a ``words`` array column."""
-    words = arrays.select(F.explode("words").alias("word")).filter(F.col("word") != "")
+    words = arrays.select(F.explode_outer("words").alias("word")).filter(F.col("word") != "")
     return words if keep_stop_words else words.filter(_not_stop_word(F.col("word")))
 
 
@@ -122,17 +124,17 @@ def tag_review_words(review: DataFrame, lexicon: DataFrame) -> DataFrame:
     lexicon is joined twice (word and previous word); it is small and fixed,
     so Spark broadcasts it by its measured size.
     """
-    tokens = review.filter(F.col("text").isNotNull()).select(
+    tokens = spread(review.filter(F.col("text").isNotNull()).select("text")).select(
         F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0).alias("toks")
     )
     pairs = tokens.select(
-        F.explode(
+        F.explode_outer(
             F.arrays_zip(
                 F.col("toks").alias("word"),
                 F.concat(F.array(F.lit(None).cast("string")), F.col("toks")).alias("prev"),
             )
         ).alias("p")
-    ).select(F.col("p.word").alias("word"), F.col("p.prev").alias("prev"))
+    ).select(F.col("p.word").alias("word"), F.col("p.prev").alias("prev")).filter(F.col("word").isNotNull())
     tagger = lexicon_tagger(lexicon)
     exact = tagger.select(F.col("word").alias("w_exact"), F.col("tags").alias("t_exact"))
     lower = tagger.select(F.col("word").alias("w_lower"), F.col("tags").alias("t_lower"))
@@ -184,18 +186,18 @@ def word_pairs(review: DataFrame, min_count: int = 6) -> DataFrame:
     Stop words are kept.  Pairs are formed by zipping the token list with
     itself shifted by one, so they never span reviews.
     """
-    arrays = review.filter(F.col("text").isNotNull()).select(word_array("text").alias("words"))
-    return pairs_of_arrays(arrays, min_count)
+    texts = spread(review.filter(F.col("text").isNotNull()).select("text"))
+    return pairs_of_arrays(texts.select(word_array("text").alias("words")), min_count)
 
 
 def pairs_of_arrays(arrays: DataFrame, min_count: int = 6) -> DataFrame:
     """Ordered adjacent pairs of a ``words`` array column, kept when seen ``min_count`` times."""
-    shifted = arrays.select(F.col("words").alias("w")).filter(F.size("w") >= 2)
-    shifted = shifted.select(
+    shifted = arrays.select(F.col("words").alias("w")).select(
         F.slice("w", 1, F.size("w") - 1).alias("source"), F.slice("w", 2, F.size("w") - 1).alias("target")
     )
     return (
-        shifted.select(F.explode(F.arrays_zip("source", "target")).alias("p"))
+        shifted.select(F.explode_outer(F.arrays_zip("source", "target")).alias("p"))
+        .filter(F.col("p").isNotNull())
         .groupBy(F.col("p.source").alias("source"), F.col("p.target").alias("target"))
         .agg(F.count(F.lit(1)).alias("value"))
         .filter(F.col("value") >= min_count)

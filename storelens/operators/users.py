@@ -144,7 +144,7 @@ def yearly_activity(
         "tip_count", F.count(F.lit(1)),
     )
     checkins = per_year(
-        checkin.select(F.explode(split_items_raw("date")).alias("item"))
+        checkin.select(F.explode_outer(split_items_raw("date")).alias("item"))
         .filter(F.col("item") != "")
         .select(F.year(parse_time("item")).alias("year")),
         "checkin_count", F.count(F.lit(1)),
