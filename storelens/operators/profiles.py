@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import parse_time, split_items
+from storelens.sources.tables import spread
 
 REVIEW_FIELDS = ("stars", "useful", "funny", "cool", "text", "date")
 
@@ -29,7 +30,8 @@ def business_profile(business: DataFrame, review: DataFrame) -> DataFrame:
         t.isNull().alias("k0"), t.alias("k1"), F.col("review_id").alias("k2"),
         "stars", "useful", "funny", "cool", "text",
     )
-    known = review.join(business.select("business_id"), "business_id", "left_semi")
+    cols = ("business_id", "review_id", "date") + REVIEW_FIELDS[:-1]
+    known = spread(review.select(*cols)).join(business.select("business_id"), "business_id", "left_semi")
     lists = known.groupBy("business_id").agg(F.array_sort(F.collect_list(sort_key)).alias("_sorted"))
     reviews = F.transform(
         "_sorted",

@@ -22,6 +22,7 @@ from storelens.operators import reviews as R
 from storelens.operators import text as T
 from storelens.operators import users as U
 from storelens.sources.sinks import latest_paths, publish_group
+from storelens.sources.tables import spread
 
 Inputs = Mapping[str, DataFrame]
 
@@ -137,7 +138,7 @@ def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
     """
     needed, build = REPORT_GROUPS[group]
     pruned = {
-        name: tables[name].select(*REPORT_COLUMNS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+        name: spread(tables[name].select(*REPORT_COLUMNS[name])).persist(StorageLevel.MEMORY_AND_DISK)
         for name in needed
     }
     if group == "review":

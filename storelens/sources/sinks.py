@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,26 +50,31 @@ def _commit(spark: SparkSession, root: str, entries: list[tuple[str, str, str, i
 
 
 def publish_group(
-    results: Mapping[str, DataFrame], root: str, fmt: str = "parquet"
+    results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", parallel_writes: int = 8
 ) -> DataFrame:
     """Write every result as a new version under ``root/<name>``, then commit them all at once.
 
-    Returns the manifest ``result, rows``: each table's row count as read back
-    from the written files.
+    The writes are independent Spark jobs submitted from ``parallel_writes``
+    threads, so small results share the cluster instead of queueing.  Returns
+    the manifest ``result, rows``: each table's row count as read back from
+    the written files.
     """
     if not results:
         raise ValueError("nothing to publish")
     spark = next(iter(results.values())).sparkSession
     version = new_version()
-    entries = []
-    for name, df in results.items():
+
+    def write(item):
+        name, df = item
         path = _version_path(root, name, version)
         df.write.mode("errorifexists").format(fmt).save(path)
         reader = spark.read.format(fmt)
         if fmt != "parquet":
             reader = reader.schema(df.schema)
-        rows = reader.load(path).count()
-        entries.append((version, name, path, rows))
+        return version, name, path, reader.load(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(results)))) as pool:
+        entries = list(pool.map(write, results.items()))
     _commit(spark, root, entries)
     return spark.createDataFrame([(n, r) for _, n, _, r in entries], "result string, rows bigint")
 
