@@ -87,7 +87,7 @@ def friend_edges(users: DataFrame) -> DataFrame:
     return users.select("user_id", F.explode(friends).alias("friend_id"))
 
 
-def recommend_friends(users: DataFrame, n: int = 10, salt_buckets: int = 16) -> DataFrame:
+def recommend_friends(users: DataFrame, n: int = 10, salt_buckets: int = 8) -> DataFrame:
     """For every user, the ``n`` non-friends sharing the most friends with them.
 
     Mutual friends of (u, v) are the ids both list.  The pairs are found by

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import elite_years, parse_time, split_items
+from storelens.operators.sqlparts import ts
 
 
 def typed_business(business: DataFrame) -> DataFrame:
@@ -58,3 +59,13 @@ def typed_tips(tip: DataFrame) -> DataFrame:
     return tip.select(
         "user_id", "business_id", "text", parse_time("date").alias("date"), "compliment_count"
     )
+
+
+# DuckDB reference SQL over views named like the raw tables, used by the tests.
+TYPED_REVIEWS_SQL = f"""
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, {ts('date')} AS date,
+       CAST(year({ts('date')}) AS INTEGER) AS year FROM review
+"""
+TYPED_TIPS_SQL = f"""
+SELECT user_id, business_id, text, {ts('date')} AS date, compliment_count FROM tip
+"""

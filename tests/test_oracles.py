@@ -9,6 +9,7 @@ from storelens.operators import geo as G
 from storelens.operators import recommend as RC
 from storelens.operators import reviews as R
 from storelens.operators import text as T
+from storelens.operators import typed as TY
 from storelens.operators import users as U
 from storelens.plans import jobs
 from tests.compare import assert_same, data_dir, duck
@@ -62,6 +63,8 @@ CASES = {
     "city_checkin_ranking": C.CITY_CHECKIN_RANKING_SQL,
     "checkins_per_hour": C.CHECKINS_PER_HOUR_SQL,
     "checkins_per_year": C.CHECKINS_PER_YEAR_SQL,
+    "typed_reviews": TY.TYPED_REVIEWS_SQL,
+    "typed_tips": TY.TYPED_TIPS_SQL,
 }
 
 
