@@ -120,6 +120,24 @@ def top_categories(business: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def category_rating_stats(business: DataFrame) -> DataFrame:
+    """Per category: businesses listing it (a repeat within a row counts once) and their mean stars.
+
+    ``category, business_count, avg_stars``; ``avg_stars`` ignores NULL stars
+    and is NULL when none is known.  One partial aggregate over the exploded
+    categories.
+    """
+    return (
+        business.select(
+            "business_id", "stars",
+            F.explode_outer(F.array_distinct(split_items_raw("categories"))).alias("category"),
+        )
+        .filter(F.col("category") != "")
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("business_count"), F.avg("stars").alias("avg_stars"))
+    )
+
+
 def business_category_counts(business: DataFrame) -> DataFrame:
     """Number of listed categories per business row; NULL or empty text gives 0."""
     return business.select(
@@ -274,6 +292,12 @@ TOP_CATEGORIES_SQL = f"""
 SELECT category, count(*) AS count FROM ({_CATEGORY_ITEMS}) WHERE category <> ''
 GROUP BY category ORDER BY count DESC, category LIMIT 10
 """
+CATEGORY_RATING_STATS_SQL = """
+SELECT category, count(*) AS business_count, avg(stars) AS avg_stars FROM (
+  SELECT DISTINCT r, stars, trim(item, E' \t\n\r\x0B\f') AS category
+  FROM (SELECT row_number() OVER () AS r, * FROM business) b, unnest(string_split(categories, ',')) AS t(item))
+WHERE category <> '' GROUP BY category
+"""
 BUSINESS_CATEGORY_COUNTS_SQL = """
 SELECT business_id, CAST(coalesce(len(list_filter(
   list_transform(string_split(categories, ','), lambda x: trim(x, E' \\t\\n\\r\\x0B\\f')), lambda x: x <> '')), 0) AS INTEGER)

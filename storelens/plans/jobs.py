@@ -55,6 +55,7 @@ def top_five_star_businesses(spark, folder):
 
 
 def top_categories(spark, folder): return B.top_categories(_t(spark, folder).business)
+def category_rating_stats(spark, folder): return B.category_rating_stats(_t(spark, folder).business)
 def business_category_counts(spark, folder): return B.business_category_counts(_t(spark, folder).business)
 def cuisine_flags(spark, folder): return B.cuisine_flags(_t(spark, folder).business)
 def cuisine_business_counts(spark, folder): return B.cuisine_business_counts(_t(spark, folder).business)

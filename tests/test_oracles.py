@@ -24,6 +24,7 @@ CASES = {
     "top_five_star_businesses": B.TOP_FIVE_STAR_BUSINESSES_SQL,
     "top_categories": B.TOP_CATEGORIES_SQL,
     "business_category_counts": B.BUSINESS_CATEGORY_COUNTS_SQL,
+    "category_rating_stats": B.CATEGORY_RATING_STATS_SQL,
     "cuisine_flags": B.CUISINE_FLAGS_SQL,
     "cuisine_business_counts": B.CUISINE_BUSINESS_COUNTS_SQL,
     "cuisine_review_totals": B.CUISINE_REVIEW_TOTALS_SQL,

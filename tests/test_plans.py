@@ -8,7 +8,7 @@ from tests.compare import data_dir
 LAZY_JOBS = [
     "top_business_names", "top_cities", "top_states", "top_name_ratings", "top_rated_cities",
     "five_star_leaders", "top_five_star_businesses", "top_categories", "business_category_counts",
-    "cuisine_flags", "cuisine_business_counts", "cuisine_review_totals", "cuisine_rating_bands",
+    "category_rating_stats", "cuisine_flags", "cuisine_business_counts", "cuisine_review_totals", "cuisine_rating_bands",
     "cuisine_businesses", "sort_businesses", "filter_businesses", "recommend_reviews", "recommend_friends",
     "approx_distinct_reviewers_per_year", "businesses_with_distance", "nearest_businesses",
     "recommend_nearby", "find_competitors", "business_attributes", "attribute_paths",
