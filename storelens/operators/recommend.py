@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import split_items
+from storelens.sources.tables import spread
 
 
 def _top_n(df: DataFrame, part: str, order, n: int) -> DataFrame:
@@ -84,26 +85,39 @@ def recommend_reviews(review: DataFrame, n: int = 5) -> DataFrame:
 def friend_edges(users: DataFrame) -> DataFrame:
     """``user_id, friend_id``: each user's distinct listed friends, as written (not symmetric)."""
     friends = F.array_distinct(F.filter(split_items("friends"), lambda x: x != "None"))
-    return users.select("user_id", F.explode(friends).alias("friend_id"))
+    lists = spread(users.select("user_id", "friends"))
+    return lists.select("user_id", F.explode_outer(friends).alias("friend_id")).filter(
+        F.col("friend_id").isNotNull()
+    )
 
 
-def recommend_friends(users: DataFrame, n: int = 10, salt_buckets: int = 8) -> DataFrame:
+def recommend_friends(
+    users: DataFrame, n: int = 10, salt_buckets: int = 8, hot_threshold: int = 10000
+) -> DataFrame:
     """For every user, the ``n`` non-friends sharing the most friends with them.
 
     Mutual friends of (u, v) are the ids both list.  The pairs are found by
-    joining the friend lists on the shared id; a widely listed id is the
-    skewed key, so the side listing it is spread over ``salt_buckets`` salts
-    (the other side is repeated once per salt), and counts are pre-aggregated
-    per pair before the top-n.
+    joining the friend lists on the shared id.  An id listed by more than
+    ``hot_threshold`` users is a skewed key: its listings on one side are
+    spread over ``salt_buckets`` salts and its listings on the other side are
+    repeated once per salt, so no task receives a whole hot group; other ids
+    join unsalted.  Counts are pre-aggregated per pair before the top-n.
     """
     edges = friend_edges(users)
-    left = edges.select(
+    listed = edges.groupBy(F.col("friend_id").alias("f")).agg(F.count(F.lit(1)).alias("listings"))
+    flagged = edges.join(listed, edges["friend_id"] == listed["f"]).select(
+        "user_id", "friend_id", (F.col("listings") > hot_threshold).alias("hot")
+    )
+    left = flagged.select(
         F.col("user_id").alias("u"), F.col("friend_id").alias("f"),
-        (F.abs(F.xxhash64("user_id")) % salt_buckets).alias("salt"),
+        F.when(F.col("hot"), F.abs(F.xxhash64("user_id")) % salt_buckets).otherwise(F.lit(0)).cast("bigint").alias("salt"),
     )
-    right = edges.select(
+    right = flagged.select(
         F.col("user_id").alias("v"), F.col("friend_id").alias("f"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))).alias("salt"),
+        F.explode(
+            F.when(F.col("hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint")))
+            .otherwise(F.array(F.lit(0).cast("bigint")))
+        ).alias("salt"),
     )
     mutual = (
         left.join(right, ["f", "salt"])

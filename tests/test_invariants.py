@@ -117,3 +117,11 @@ def test_business_profile_brute_force(t):
         except ValueError:
             h = None
         assert (info.hours or {}) == (h or {})
+
+
+def test_salted_friend_join_equals_unsalted(t):
+    from storelens.operators import recommend as RC
+
+    plain = sorted(map(tuple, RC.recommend_friends(t.users, hot_threshold=10**9).collect()))
+    salted = sorted(map(tuple, RC.recommend_friends(t.users, hot_threshold=1, salt_buckets=5).collect()))
+    assert plain == salted
