@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,39 @@ def text_batches(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tup
         yield tuple(b.column(b.schema.get_field_index(n)).to_pylist() for n in names)
 
 
+def pieces(texts: list[bytes | None], most: int) -> Iterator[slice]:
+    """Cuts a batch where its texts reach ``most`` bytes, so that memory doesn't follow the batch."""
+    start, held = 0, 0
+    for i, t in enumerate(texts):
+        held += len(t or b"")
+        if held >= most or i + 1 == len(texts):
+            yield slice(start, i + 1)
+            start, held = i + 1, 0
+
+
+def judged_texts(docs: DataFrame, judge: Callable[[list], dict], schema: str, most: int) -> DataFrame:
+    """``doc_id`` and what ``judge`` says of each text, some ``most`` bytes at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_batches(batches, "doc_id", "text"):
+            for part in pieces(texts, most):
+                found = judge(texts[part])
+                yield pa.record_batch([pa.array(ids[part], pa.int64()), *map(pa.array, found.values())], ["doc_id", *found])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
+
+
+def kept_texts(docs: DataFrame, keep: Callable[[list], np.ndarray], most: int) -> DataFrame:
+    """The rows of ``docs`` whose text ``keep`` holds for, with all their columns and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b.column(b.schema.get_field_index("text")).cast(pa.binary()).to_pylist()
+            keeps = [keep(texts[part]) for part in pieces(texts, most)]
+            if keeps:
+                yield b.filter(pa.array(np.concatenate(keeps)))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def pack_ints(values: np.ndarray) -> bytes:
     """Unsigned 32-bit integers as compressed bytes; the four byte planes are laid end to end, which compresses well."""
     import zstandard

@@ -9,14 +9,13 @@ the text is to that language.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import text_batches
+from storelens.llm.common import judged_texts, kept_texts
 
 # A text is parsed in stretches of this many bytes, side by side; each adds one phrase at most, for every language alike.
 STRETCH = 512
@@ -85,65 +84,75 @@ def language_samples(docs: DataFrame, learn: Column, sample_rows: int, sample_by
     return sorted(found.items())
 
 
-def predict_languages(docs: DataFrame, learn: Column, sample_rows: int = 64, sample_bytes: int = 32768, max_languages: int = 64) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, judged by its whole text alone.
+class LanguageModel:
+    """Parsing tables of several languages; :meth:`predict` judges texts by them."""
 
-    The automata are fitted on a bounded sample: rows where ``learn`` holds and
-    ``lang`` is known, ``sample_rows`` per language and ``sample_bytes`` of text.
-    ``score`` is the winner's weight if every further bit of a language's
-    parsing halves its odds.  A null text, one without a letter, and every text
-    when nothing could be learned get ``und`` and 0.  Repeated rows get a row each.
-    """
-    samples = language_samples(docs, learn, sample_rows, sample_bytes, max_languages)
-    seen = sorted(set(b"".join(t for _, t in samples)))
-    size = len(seen) + 2  # padding, then bytes that no sample has, then the others
-    alphabet = np.ones(256, np.uint8)
-    alphabet[seen] = np.arange(2, size)
-    for upper in range(65, 91):
-        alphabet[upper] = alphabet[upper + 32]
-    names = [n for n, _ in samples]
-    bits = np.log2([len(t) + 1 for _, t in samples])
-    model = docs.sparkSession.sparkContext.broadcast([parsing_table(t, alphabet, size) for _, t in samples])
-
-    def phrases(texts: list[bytes]) -> np.ndarray:
+    def __init__(self, samples: list[tuple[str, bytes]]):
+        seen = sorted(set(b"".join(t for _, t in samples)))
+        self.size = len(seen) + 2  # padding, then bytes that no sample has, then the others
+        self.alphabet = np.ones(256, np.uint8)
+        self.alphabet[seen] = np.arange(2, self.size)
+        self.alphabet[65:91] = self.alphabet[97:123]
+        self.names = [n for n, _ in samples]
+        self.bits = np.log2([len(t) + 1 for _, t in samples])
+        self.tables = [parsing_table(t, self.alphabet, self.size) for _, t in samples]
+
+    def phrases(self, texts: list[bytes]) -> np.ndarray:
         """How many phrases each text takes in each language."""
         parts = np.array([-(-len(t) // STRETCH) for t in texts])
         codes = np.zeros(int(parts.sum()) * STRETCH, np.uint8)
         at = 0
         for t, n in zip(texts, parts, strict=True):
-            codes[at : at + len(t)] = alphabet[np.frombuffer(t, np.uint8)]
+            codes[at : at + len(t)] = self.alphabet[np.frombuffer(t, np.uint8)]
             at += n * STRETCH
         columns = np.ascontiguousarray(codes.reshape(-1, STRETCH).T)
         owner = np.repeat(np.arange(len(texts)), parts)
-        out = np.zeros((len(texts), len(names)))
-        for k, table in enumerate(model.value):
+        out = np.zeros((len(texts), len(self.names)))
+        for k, table in enumerate(self.tables):
             state, ended = np.zeros(columns.shape[1], np.int32), np.zeros(columns.shape[1], np.int32)
             for c in columns:
-                state = table[state * size + c]
+                state = table[state * self.size + c]
                 ended += state & 1
                 state >>= 1
             out[:, k] = np.bincount(owner, ended + 1, len(texts))
         return out
 
-    def predicted(ids: list, texts: list) -> pa.RecordBatch:
-        known = [bool(names) and t is not None and (_ASCII_LETTER.search(t) is not None or any(map(str.isalpha, t.decode("utf-8", "replace")))) for t in texts]
-        lang, score = ["und"] * len(texts), np.zeros(len(texts))
-        at = np.flatnonzero(known)
+    def predict(self, texts: list[bytes | None]) -> dict[str, np.ndarray]:
+        lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
+        at = np.array([i for i, t in enumerate(texts) if self.names and has_letter(t)], int)
         if len(at):
-            cost = phrases([texts[i] for i in at]) * bits
+            cost = self.phrases([texts[i] for i in at]) * self.bits
             cost -= cost.min(axis=1, keepdims=True)
             score[at] = 1 / np.exp2(-np.minimum(cost, 1000)).sum(axis=1)
-            for i, k in zip(at, cost.argmin(axis=1), strict=True):
-                lang[i] = names[k]
-        return pa.record_batch([pa.array(ids, pa.int64()), pa.array(lang, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_batches(batches, "doc_id", "text"):
-            start, held = 0, 0
-            for i, t in enumerate(texts):
-                held += len(t or b"")
-                if held >= CHUNK or i + 1 == len(texts):
-                    yield predicted(ids[start : i + 1], texts[start : i + 1])
-                    start, held = i + 1, 0
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, lang_pred string, score double")
+            lang[at] = np.array(self.names, object)[cost.argmin(axis=1)]
+        return {"lang_pred": lang, "score": score}
+
+
+def has_letter(text: bytes | None) -> bool:
+    return text is not None and (_ASCII_LETTER.search(text) is not None or any(map(str.isalpha, text.decode("utf-8", "replace"))))
+
+
+def fit_languages(docs: DataFrame, learn: Column, sample_rows: int = 64, sample_bytes: int = 32768, max_languages: int = 64) -> Broadcast:
+    """The language model of a bounded sample, sent to the executors.
+
+    The sample has rows where ``learn`` holds and ``lang`` is known:
+    ``sample_rows`` per language and ``sample_bytes`` of their text.
+    """
+    model = LanguageModel(language_samples(docs, learn, sample_rows, sample_bytes, max_languages))
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
+def predict_languages(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every document, judged by its whole text alone.
+
+    ``score`` is the winner's weight if every further bit of a language's
+    parsing halves its odds.  A null text, one without a letter, and every text
+    if the model has no language get ``und`` and 0.  Repeated rows get a row
+    each; other columns are ignored.
+    """
+    return judged_texts(docs, lambda texts: model.value.predict(texts), "doc_id long, lang_pred string, score double", CHUNK)
+
+
+def in_known_language(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all their columns."""
+    return kept_texts(docs, lambda texts: model.value.predict(texts)["lang_pred"] != "und", CHUNK)

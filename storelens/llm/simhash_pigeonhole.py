@@ -229,3 +229,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(lowest, "root").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+
+    Of documents without an id, those stay that no document with an id is a copy of.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -8,22 +8,20 @@ again.  The union of those stretches is what repeated substrings cover.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storelens.llm.common import text_batches, words
+from storelens.llm.common import judged_texts, kept_texts, words
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\x0b\x0c\r"
 # Bytes that begin no code point in UTF-8.
 CONTINUATION = bytes(range(0x80, 0xC0))
-# Words of text whose suffixes are sorted together.
-CHUNK = 1 << 20
+# Bytes of text whose suffixes are sorted together.
+CHUNK_BYTES = 6 << 20
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "longest_repeat long, base_failed boolean, kept boolean")
@@ -93,46 +91,57 @@ def _may_repeat(doc: np.ndarray, word: np.ndarray, window: int) -> np.ndarray:
     return np.unique(twice & np.uint64(0xFFFFF)).astype(np.int64)
 
 
-def repetition_rules(docs: DataFrame, window: int = 5, min_words: int = 10, max_covered: float = 0.2, max_longest: int = 50) -> DataFrame:
-    """One row per document with its counts and verdict (columns: :data:`SCHEMA`).
+@dataclass(frozen=True)
+class Rules:
+    """Limits of the verdict: window and repeats in words, ``max_covered`` as a share of a text's words."""
 
-    ``n_repeat_words`` counts the words that repeated substrings of ``window``
-    words or more cover, the first occurrence included; ``longest_repeat`` is the
-    longest of them.  ``base_failed``: fewer than ``min_words`` words, or more
-    than ``max_covered`` of them covered.  ``kept``: not that, and no repeat
-    longer than ``max_longest`` words.  A null text has no words, so it fails.
-    Repeated rows are judged one by one; other columns are ignored.
-    """
-    def judged(ids: list, texts: list) -> pa.RecordBatch:
+    window: int = 5
+    min_words: int = 10
+    max_covered: float = 0.2
+    max_longest: int = 50
+
+    def judge(self, texts: list[bytes | None]) -> dict[str, np.ndarray]:
+        """The columns of :data:`SCHEMA` after ``doc_id`` for some texts."""
         number: defaultdict = defaultdict(count().__next__)
         split = [words(t) for t in texts]
         n_words = np.array([len(w) for w in split], np.int64)
         word = np.fromiter((number[w] for ws in split for w in ws), np.int64, int(n_words.sum()))
         doc = np.repeat(np.arange(len(texts)), n_words)
         chosen = np.zeros(len(texts), bool)
-        chosen[_may_repeat(doc, word, window)] = True
+        chosen[_may_repeat(doc, word, self.window)] = True
         at = np.flatnonzero(chosen[doc])
-        covered, longest = repeats(doc[at], word[at], window)
+        covered, longest = repeats(doc[at], word[at], self.window)
         n_repeat = np.bincount(doc[at], covered, len(texts)).astype(np.int64)
         most = np.zeros(len(texts), np.int64)
-        np.maximum.at(most, doc[at], np.where(longest >= window, longest, 0))
+        np.maximum.at(most, doc[at], np.where(longest >= self.window, longest, 0))
         texts = [t or b"" for t in texts]
-        chars = [len(t.translate(None, BLANKS + CONTINUATION)) for t in texts]
-        symbols = [len(t) - len(t.translate(None, SYMBOLS)) for t in texts]
         lines = [[x for x in t.split(b"\n") if x.strip(BLANKS)] for t in texts]
-        failed = (n_words < min_words) | (n_repeat > max_covered * n_words)
-        return pa.record_batch(
-            [pa.array(ids, pa.int64()), n_words, np.array(chars, np.int64), np.array(symbols, np.int64),
-             np.array([len(x) - len(set(x)) for x in lines], np.int64), n_repeat, most, failed, ~failed & (most <= max_longest)],
-            [c.split()[0] for c in SCHEMA.split(", ")])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_batches(batches, "doc_id", "text"):
-            start, held = 0, 0
-            for i, t in enumerate(texts):
-                held += len(t or b"") // 6
-                if held >= CHUNK or i + 1 == len(texts):
-                    yield judged(ids[start : i + 1], texts[start : i + 1])
-                    start, held = i + 1, 0
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SCHEMA)
+        failed = (n_words < self.min_words) | (n_repeat > self.max_covered * n_words)
+        return {
+            "n_words": n_words,
+            "word_chars": np.array([len(t.translate(None, BLANKS + CONTINUATION)) for t in texts], np.int64),
+            "n_symbols": np.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts], np.int64),
+            "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
+            "n_repeat_words": n_repeat,
+            "longest_repeat": most,
+            "base_failed": failed,
+            "kept": ~failed & (most <= self.max_longest),
+        }
+
+
+def repetition_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """One row per document with its counts and verdict (columns: :data:`SCHEMA`).
+
+    ``n_repeat_words`` counts the words that repeated substrings of ``window``
+    words or more cover, the first occurrence included; ``longest_repeat`` is the
+    longest of them.  ``base_failed``: fewer than ``min_words`` words, or more
+    than ``max_covered`` of them covered.  ``kept``: not that, and no repeat
+    longer than ``max_longest`` words.  A null text has no words, so it fails.
+    Repeated rows are judged one by one; other columns are ignored.
+    """
+    return judged_texts(docs, rules.judge, SCHEMA, CHUNK_BYTES)
+
+
+def without_repetitive(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    return kept_texts(docs, lambda texts: rules.judge(texts)["kept"], CHUNK_BYTES)
