@@ -7,11 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import cross_parsing, line_dedup, simhash_pigeonhole, suffix_repeats, vector_packing
+from storelens.llm import (
+    capture_index,
+    class_ngrams,
+    cross_parsing,
+    line_dedup,
+    multi_index,
+    passage_attention,
+    piece_sampling,
+    simhash_pigeonhole,
+    suffix_repeats,
+    vector_packing,
+)
 from storelens.llm.common import remainder, tokenizer_dir
+from storelens.session import work_dir
 from storelens.sources.tables import read_folder_table
 
-BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The id that ends a document in a packed sequence.
 END_ID = 1
 
@@ -20,6 +32,14 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder_table(spark, folder, "documents")
 
 
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability in a class-based bigram model; a seventh of them is held out from learning."""
+    docs = _documents(spark, folder)
+    held_out = remainder(F.col("doc_id"), 7) == 2
+    return class_ngrams.score_documents(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; a quarter of them is held out from learning."""
     docs = _documents(spark, folder)
@@ -46,3 +66,29 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_pigeonhole.near_duplicate_groups(_documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records and read back through their capture index."""
+    pages = read_folder_table(spark, folder, "pages")
+    return capture_index.archive_and_read(spark, pages, work_dir(spark, "web_archive")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and the text decoded from it."""
+    model = os.path.join(tokenizer_dir(), PIECE_BPE)
+    return piece_sampling.decode_pieces(piece_sampling.sample_pieces(_documents(spark, folder), model), model)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth one."""
+    return multi_index.nearest(read_folder_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of the labels is held out from learning."""
+    docs, held_out = _documents(spark, folder), remainder(F.col("doc_id"), 5) == 0
+    model = passage_attention.fit_quality(docs, read_folder_table(spark, folder, "labels").filter(~held_out))
+    return passage_attention.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
