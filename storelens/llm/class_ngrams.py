@@ -29,6 +29,8 @@ POOL = CLASSES
 # Words that make up at least this share of a block move on their own during the exchange; there can't be more than its inverse, twice.
 FREQUENT = 2.0**-14
 BLOCK_TOKENS = 1 << 22
+# Counts that tasks send on together, compressed.
+PART = 1 << 16
 
 
 def encode_blocks(docs: DataFrame, learn: Column) -> DataFrame:
@@ -107,13 +109,16 @@ def context_counts(blocks: DataFrame, frequent: list[bytes], classes: np.ndarray
                 cell = word[known] * 2 * (CLASSES + 1)
                 total += np.bincount(cell + before[known], minlength=len(total))
                 total += np.bincount(cell + CLASSES + 1 + after[known], minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+        parts = [pack_ints(total[at : at + PART]) for at in range(0, len(total), PART)]
+        yield pa.record_batch([pa.array(np.arange(len(parts))), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    cells = blocks.select("learn", "sizes", "tokens", "words").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(shape, np.int64).ravel()  # bounded by the number of frequent words
-    out[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return out.reshape(shape)
+    def added(table: pa.Table) -> pa.Table:
+        total = sum(unpack_ints(x.as_py()).astype(np.int64) for x in table.column("counts"))
+        return pa.table([table.column("part")[:1], pa.array([total], pa.list_(pa.int64()))], ["part", "total"])
+
+    summed = blocks.select("learn", "sizes", "tokens", "words").mapInArrow(run, "part long, counts binary").groupBy("part").applyInArrow(added, "part long, total array<long>")
+    rows = sorted(summed.collect())  # bounded by the number of frequent words
+    return np.concatenate([r[1] for r in rows]).reshape(shape) if rows else np.zeros(shape, np.int64)
 
 
 def _fit(contexts: np.ndarray, n: np.ndarray) -> np.ndarray:
