@@ -25,10 +25,9 @@ from storelens.llm.common import text_batches
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # Token ids held while their documents are packed, and words whose ids a worker remembers.
-POOL, REMEMBERED = 1 << 21, 400_000
+POOL, REMEMBERED = 1 << 21, 800_000
 # A single space between two words: no token reaches across it, so what lies between can be encoded by itself.
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
-_UNSAFE = re.compile(r"\s |^ | $| \s")
 
 
 class WordTokens:
@@ -41,17 +40,24 @@ class WordTokens:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        """The words of a text, without the single space before each; a line's first word keeps its line break instead."""
+        if len(" ".join(text.split())) == len(text):  # no two blanks together
+            return text.replace("\n", " \n").split(" ")
+        return _SAFE.split(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers, the same as the tokenizer's own for the whole text."""
-        cut = [_SAFE.split(t) if _UNSAFE.search(t) else t.split(" ") for t in texts]
+        cut = [self._cut(t) for t in texts]
         heads = self._encoded([c[0] for c in cut])
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
         new = list({w for c in cut for w in c[1:] if w not in known})
-        known.update(zip(new, self._encoded([" " + w for w in new]), strict=True))
+        known.update(zip(new, self._encoded([w if w[0] == "\n" else " " + w for w in new]), strict=True))
         return [b"".join([h, *map(known.__getitem__, c[1:])]) for h, c in zip(heads, cut, strict=True)]
 
 
