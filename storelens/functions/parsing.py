@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shapes accepted for a time: a date, optionally followed by a time of day.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def as_col(c: str | Column) -> Column:
@@ -42,6 +42,25 @@ def parse_date_prefix(c: str | Column) -> Column:
     return F.when(head.rlike(DATE_PATTERN), head.try_cast("date"))
 
 
+def last_of_each_key(m: Column) -> Column:
+    """Map ``m`` with the last value of every repeated key; JSON text read as a map keeps them all."""
+    keys = F.map_keys(m)
+    last = F.filter(F.map_entries(m), lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"]))
+    return F.map_from_entries(last)
+
+
+# One JSON object whose values are all strings, and nothing after it.
+_JSON_TEXT = r'"(?:[^"\\]|\\.)*+"'
+STRING_OBJECT_PATTERN = rf"(?s)^\s*\{{\s*(?:{_JSON_TEXT}\s*:\s*{_JSON_TEXT}\s*(?:,\s*(?=\")|(?=\}})))*+\}}\s*\z"
+
+
+def opening_hours(c: str | Column) -> Column:
+    """Day-to-text map of an ``hours`` text; NULL unless it is one JSON object of strings. A day named twice keeps its last text."""
+    c = as_col(c)
+    parsed = F.from_json(c, "map<string,string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.when(c.rlike(STRING_OBJECT_PATTERN), last_of_each_key(parsed))
+
+
 def trim_ws(c: str | Column) -> Column:
     """``c`` without leading and trailing white space (space, tab, CR, LF, VT, FF)."""
     return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")

@@ -3,7 +3,7 @@
 Attribute text is JSON-like but often Python-flavoured: single quotes,
 ``u'...'`` string prefixes and bare ``True``/``False``/``None``.  It is parsed
 with Spark's JSON reader into ``map<string,string>`` (which accepts single
-quotes and keeps the last of a repeated key).  Text that fails is parsed once
+quotes); a repeated key keeps its last value.  Text that fails is parsed once
 more after rewriting the Python tokens that stand in value position; text that
 still fails (truncated) yields nothing.  No Python runs on the executors.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import as_col, trim_ws
+from storelens.functions.parsing import last_of_each_key
 
 ATTR_MAP_TYPE = "map<string,string>"
 # Text meaning "no attributes at all", compared in lower case after trimming.
@@ -38,7 +39,8 @@ def parse_object(text: str | Column) -> Column:
     text = as_col(text)
     first = F.from_json(text, ATTR_MAP_TYPE)
     second = F.from_json(_rewrite_python_tokens(text), ATTR_MAP_TYPE)
-    return F.coalesce(first, second)
+    # The reader stops at the object's end, so text after it has to be ruled out here.
+    return F.when(text.rlike(r"\}\s*\z"), last_of_each_key(F.coalesce(first, second)))
 
 
 def normalize_value(v: str | Column) -> Column:

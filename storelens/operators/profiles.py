@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import parse_time, split_items
+from storelens.functions.parsing import opening_hours
 from storelens.sources.tables import spread
 
 REVIEW_FIELDS = ("stars", "useful", "funny", "cool", "text", "date")
 
 
-def business_profile(business: DataFrame, review: DataFrame) -> DataFrame:
-    """``business_id, business_info, reviews`` for every business row.
+def business_profile(business: DataFrame, review: DataFrame, ids: Iterable[str] | None = None) -> DataFrame:
+    """``business_id, business_info, reviews`` for every business row, or for those named in ``ids``.
 
     Reviews are semi-joined to known businesses, then gathered per business
     with a partial ``collect_list`` (lists are merged map-side before the
     shuffle) and sorted by date (NULL last), review id, then the other fields.
     Businesses without reviews get an empty list.
     """
-    hours = F.from_json(F.col("hours"), "map<string,string>", {"allowSingleQuotes": "false"})
+    if ids is not None:
+        business, review = (t.filter(F.col("business_id").isin(list(ids))) for t in (business, review))
     info = F.struct(
         "name", "address", "city", "state", "postal_code", "stars",
         split_items("categories").alias("categories"),
-        F.coalesce(hours, F.create_map().cast("map<string,string>")).alias("hours"),
+        F.coalesce(opening_hours("hours"), F.create_map().cast("map<string,string>")).alias("hours"),
     )
     t = parse_time("date")
     sort_key = F.struct(

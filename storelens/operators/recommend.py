@@ -7,6 +7,8 @@ group map-side before the shuffle, so no group is ever gathered whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ def _top_n(df: DataFrame, part: str, order, n: int) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def recommend_reviews(review: DataFrame, n: int = 5) -> DataFrame:
-    """For every reviewer, the ``n`` most useful reviews by others of businesses they reviewed.
+def recommend_reviews(review: DataFrame, n: int = 5, user_ids: Iterable[str] | None = None) -> DataFrame:
+    """For every reviewer, or those in ``user_ids``, the ``n`` most useful reviews by others of businesses they reviewed.
 
     Joining every reader of a business with every review of it would be
     quadratic in a popular business.  Instead each business keeps a short
@@ -74,6 +76,8 @@ def recommend_reviews(review: DataFrame, n: int = 5) -> DataFrame:
         .select(F.col("user_id").alias("reader"), "business_id")
         .distinct()
     )
+    if user_ids is not None:
+        readers = readers.filter(F.col("reader").isin(list(user_ids)))
     offered = readers.join(pool, "business_id").filter(
         F.col("sole_author").isNull() | (F.col("sole_author") != F.col("reader"))
     )
@@ -91,36 +95,25 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
-def recommend_friends(
-    users: DataFrame, n: int = 10, salt_buckets: int = 8, hot_threshold: int = 10000
-) -> DataFrame:
-    """For every user, the ``n`` non-friends sharing the most friends with them.
+def recommend_friends(users: DataFrame, n: int = 10, block: int = 1000, user_ids: Iterable[str] | None = None) -> DataFrame:
+    """For every user, or those in ``user_ids``, the ``n`` non-friends sharing the most friends with them.
 
     Mutual friends of (u, v) are the ids both list.  The pairs are found by
-    joining the friend lists on the shared id.  An id listed by more than
-    ``hot_threshold`` users is a skewed key: its listings on one side are
-    spread over ``salt_buckets`` salts and its listings on the other side are
-    repeated once per salt, so no task receives a whole hot group; other ids
-    join unsalted.  Counts are pre-aggregated per pair before the top-n.
+    joining the friend lists on the shared id.  The users who list an id are cut
+    into blocks of about ``block``, and each pair of blocks is a join key of its
+    own, so no key holds more than ``block`` squared pairs however widely an id
+    is listed.  Counts are pre-aggregated per pair before the top-n.
     """
     edges = friend_edges(users)
-    listed = edges.groupBy(F.col("friend_id").alias("f")).agg(F.count(F.lit(1)).alias("listings"))
-    flagged = edges.join(listed, edges["friend_id"] == listed["f"]).select(
-        "user_id", "friend_id", (F.col("listings") > hot_threshold).alias("hot")
-    )
-    left = flagged.select(
-        F.col("user_id").alias("u"), F.col("friend_id").alias("f"),
-        F.when(F.col("hot"), F.abs(F.xxhash64("user_id")) % salt_buckets).otherwise(F.lit(0)).cast("bigint").alias("salt"),
-    )
-    right = flagged.select(
-        F.col("user_id").alias("v"), F.col("friend_id").alias("f"),
-        F.explode(
-            F.when(F.col("hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        ).alias("salt"),
-    )
+    listed = edges.groupBy("friend_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    cut = edges.join(listed, "friend_id").withColumn("own", F.pmod(F.xxhash64("user_id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = cut.select(F.col("user_id").alias("u"), F.col("friend_id").alias("f"), F.col("own").alias("i"), F.col("other").alias("j"))
+    if user_ids is not None:
+        left = left.filter(F.col("u").isin(list(user_ids)))
+    right = cut.select(F.col("user_id").alias("v"), F.col("friend_id").alias("f"), F.col("other").alias("i"), F.col("own").alias("j"))
     mutual = (
-        left.join(right, ["f", "salt"])
+        left.join(right, ["f", "i", "j"])
         .filter(F.col("u") != F.col("v"))
         .groupBy("u", "v")
         .agg(F.count(F.lit(1)).alias("mutual_friends"))

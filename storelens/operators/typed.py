@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import elite_years, parse_time, split_items
+from storelens.functions.parsing import opening_hours
 from storelens.operators.sqlparts import ts
 
 
@@ -20,15 +21,12 @@ def typed_business(business: DataFrame) -> DataFrame:
     ``hours`` must be a strict JSON object of strings: single quotes are refused,
     and NULL or invalid text gives NULL, while ``{}`` gives an empty map.
     """
-    hours = F.from_json(
-        F.col("hours"), "map<string,string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-    )
     return business.select(
         "business_id", "name", "address", "city", "state", "postal_code",
         "latitude", "longitude", "stars", "review_count",
         split_items("categories").alias("categories"),
         "attributes",
-        hours.alias("hours"),
+        opening_hours("hours").alias("hours"),
     )
 
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators import activity as AC
 from storelens.operators import attributes as A
 from storelens.operators import business as B
 from storelens.operators import checkins as C
 from storelens.operators import competitors as CP
 from storelens.operators import geo as G
+from storelens.operators import hours as H
 from storelens.operators import merge as M
 from storelens.operators import profiles as P
 from storelens.operators import recommend as RC
@@ -28,7 +30,7 @@ from storelens.plans import reports as RP
 from storelens.session import work_dir
 from storelens.sources import ingest as I
 from storelens.sources.sinks import export_json
-from storelens.sources.tables import Tables
+from storelens.sources.tables import Tables, table_path
 from storelens.streaming import review_feed as S
 
 
@@ -207,12 +209,12 @@ def stream_review_feed_ingest(spark, folder):
     base = work_dir(spark, "review_stream")
     query = S.start_review_feed_stream(
         spark,
-        source=folder,
+        # As a pattern, the path may be one file or a folder of them.
+        source=table_path(folder, "review_feed").removesuffix("t") + "[t]",
         target=f"{base}/table",
         checkpoint=f"{base}/checkpoint",
         quarantine=f"{base}/quarantine",
         source_format="parquet",
-        path_glob="review_feed.parquet",
         available_now=True,
     )
     query.awaitTermination()
@@ -247,15 +249,32 @@ def refresh_overview_report(spark, folder): return _refresh("overview", spark, f
 
 
 def read_report(spark, folder):
-    """Refresh the user report group, read it back, and list each table's rows as read."""
+    """Refresh the business and user report groups and read their tables back, long rankings cut to ten rows."""
+    target = work_dir(spark, "report")
+    t, parts = _t(spark, folder), []
+    for group in ("business", "user"):
+        RP.refresh_report(group, {n: t[n] for n in RP.REPORT_GROUPS[group][0]}, f"{target}/{group}")
+        parts.append(RP.report_rows(spark, f"{target}/{group}").select(F.lit(group).alias("report"), "result", "position", "row"))
+    return parts[0].unionByName(parts[1])
+
+
+# --- opening hours, activity and rating checks
+def business_hours_open_at(spark, folder): return H.business_hours_open_at(_t(spark, folder).business)
+
+
+def tip_leaderboard(spark, folder):
+    t = _t(spark, folder)
+    return AC.tip_leaderboard(t.tip, t.users, t.business)
+
+
+def reviewer_retention(spark, folder): return AC.reviewer_retention(_t(spark, folder).review)
+
+
+def recompute_business_ratings(spark, folder):
+    t = _t(spark, folder)
+    return AC.recompute_business_ratings(t.business, t.review)
+
+
+def user_profile(spark, folder):
     t = _t(spark, folder)
-    target = work_dir(spark, "report_user")
-    needed, _ = RP.REPORT_GROUPS["user"]
-    RP.refresh_report("user", {n: t[n] for n in needed}, target)
-    tables = RP.read_report(spark, target)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("result"), "rows")
-             for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return AC.user_profile(t.users, t.review, t.tip, t.business)

@@ -10,9 +10,10 @@ previous refresh; a refresh that fails midway changes nothing they can read.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import word_array
@@ -24,12 +25,15 @@ from storelens.operators import users as U
 from storelens.sources.sinks import latest_paths, publish_group
 from storelens.sources.tables import spread
 
+# Only these groups read review text.
+TEXT_GROUPS = ("review", "wordcloud")
+
 Inputs = Mapping[str, DataFrame]
 
 # Columns each input table contributes to the reports; inputs are pruned to these before persisting.
 REPORT_COLUMNS = {
     "business": ("business_id", "name", "city", "state", "stars", "review_count", "categories"),
-    "review": ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"),
+    "review": ("review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "date"),
     "users": ("user_id", "name", "review_count", "yelping_since", "fans", "elite"),
     "checkin": ("business_id", "date"),
     "tip": ("user_id", "date"),
@@ -138,7 +142,7 @@ def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
     """
     needed, build = REPORT_GROUPS[group]
     pruned = {
-        name: spread(tables[name].select(*REPORT_COLUMNS[name])).persist(StorageLevel.MEMORY_AND_DISK)
+        name: spread(tables[name].select(*REPORT_COLUMNS[name], *["text"] * (name == "review" and group in TEXT_GROUPS))).persist(StorageLevel.MEMORY_AND_DISK)
         for name in needed
     }
     if group == "review":
@@ -148,6 +152,8 @@ def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
     try:
+        for df in pruned.values():  # fill the caches, so that the writes that follow side by side don't compute them twice
+            df.count()
         manifest = publish_group(build(pruned), target)
         return manifest.persist()
     finally:
@@ -176,6 +182,19 @@ def read_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return out
 
 
+def report_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The tables of :func:`read_report` as rows: ``result, position, row``, each row as a JSON object.
+
+    Every table holds a few rows by now; those without an order of their own are ordered by their columns.
+    """
+    parts = []
+    for name, df in read_report(spark, target).items():
+        order = [getattr(F, how)(c) for c, how in READ_ORDERS.get(name, [(c, "asc_nulls_last") for c in df.columns])]
+        position = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order))
+        parts.append(df.select(F.lit(name).alias("result"), position.alias("position"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_overview(tables: Inputs, names: tuple[str, ...] = ("business", "review", "users", "checkin", "tip")) -> DataFrame:
     """Row count of each base table: ``table, row_count`` (counts use Parquet metadata)."""
     parts = [tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table"), "row_count") for n in names]

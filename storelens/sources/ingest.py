@@ -9,7 +9,7 @@ converted with ``try_cast`` under explicit rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import parse_date_prefix
@@ -40,7 +40,18 @@ USER_INTEGER_FIELDS = tuple(
 )
 USER_LINE_SCHEMA = ", ".join(f"{c} string" for c in USER_COLUMNS)
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def _record(line: Column, schema: str) -> Column:
+    """The line's fields; NULL unless it is one JSON object in double quotes with nothing after it."""
+    return F.when(line.rlike(r"\}\s*\z"), F.from_json(line, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+
+
+def _text(line: Column, record: Column, field: str) -> Column:
+    """A field that the line writes as a JSON string; NULL if it has another type."""
+    return F.when(line.rlike(rf'(?<!\\)"{field}"\s*:\s*"'), record[field])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,18 +66,20 @@ def parse_review_lines(lines: DataFrame, line_col: str = LINE_COLUMN, keep_line:
     number or numeric text; ``review_date`` is the date in the first ten
     characters of ``date``.  ``keep_line`` adds the raw line as ``_line``.
     """
-    r = F.from_json(F.col(line_col), REVIEW_LINE_SCHEMA, {"mode": "PERMISSIVE"})
+    line = F.col(line_col)
+    r = _record(line, REVIEW_LINE_SCHEMA)
+    date = _text(line, r, "date")
     cols = [
-        r["review_id"].alias("review_id"),
-        r["user_id"].alias("user_id"),
-        r["business_id"].alias("business_id"),
-        r["stars"].try_cast("double").alias("stars"),
+        _text(line, r, "review_id").alias("review_id"),
+        _text(line, r, "user_id").alias("user_id"),
+        _text(line, r, "business_id").alias("business_id"),
+        F.when(r["stars"].rlike(_DECIMAL_TEXT), r["stars"].try_cast("double")).alias("stars"),
         r["useful"].alias("useful"),
         r["funny"].alias("funny"),
         r["cool"].alias("cool"),
-        F.translate(r["text"], "\r\n", "  ").alias("text"),
-        r["date"].alias("date"),
-        parse_date_prefix(r["date"]).alias("review_date"),
+        F.translate(_text(line, r, "text"), "\r\n", "  ").alias("text"),
+        date.alias("date"),
+        parse_date_prefix(date).alias("review_date"),
     ]
     if keep_line:
         cols.append(F.col(line_col).alias("_line"))
@@ -79,14 +92,17 @@ def parse_user_lines(lines: DataFrame, line_col: str = LINE_COLUMN, keep_line: b
     Count fields take a JSON integer or text holding only an integer;
     ``average_stars`` takes a number or numeric text.
     """
-    u = F.from_json(F.col(line_col), USER_LINE_SCHEMA, {"mode": "PERMISSIVE"})
+    line = F.col(line_col)
+    u = _record(line, USER_LINE_SCHEMA)
     cols = []
     for c in USER_COLUMNS:
         v = u[c]
         if c in USER_INTEGER_FIELDS:
             v = F.when(v.rlike(_INTEGER_TEXT), v.try_cast("bigint"))
         elif c == "average_stars":
-            v = v.try_cast("double")
+            v = F.when(v.rlike(_DECIMAL_TEXT), v.try_cast("double"))
+        else:
+            v = _text(line, u, c)
         cols.append(v.alias(c))
     if keep_line:
         cols.append(F.col(line_col).alias("_line"))

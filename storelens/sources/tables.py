@@ -53,14 +53,11 @@ class Tables:
         return self[name]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    CPU-heavy per-row work (tokenising text, parsing attributes) runs in as
-    many tasks as the input has splits; a small table stored as one row group
-    would run in one.  Large inputs already have many splits and are returned
-    unchanged, so this adds a shuffle only where the data is small.
-    ``min_partitions`` defaults to the cluster's default parallelism.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many tasks as the setting ``spark.storelens.spread`` says; unchanged without it.
+
+    For small tables stored as one row group, whose scan is a single task, on a
+    machine with many cores.  Large tables have many splits and need no setting.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    tasks = df.sparkSession.conf.get("spark.storelens.spread", None)
+    return df.repartition(int(tasks)) if tasks else df

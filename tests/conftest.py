@@ -13,12 +13,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Tests run on one machine, so a private temporary folder stands in for the shared one.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storelens-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a private temporary folder stands in for the shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storelens-ckpt-"))
     yield session
     session.stop()
 

@@ -119,9 +119,9 @@ def test_business_profile_brute_force(t):
         assert (info.hours or {}) == (h or {})
 
 
-def test_salted_friend_join_equals_unsalted(t):
+def test_friend_join_in_blocks_equals_whole(t):
     from storelens.operators import recommend as RC
 
-    plain = sorted(map(tuple, RC.recommend_friends(t.users, hot_threshold=10**9).collect()))
-    salted = sorted(map(tuple, RC.recommend_friends(t.users, hot_threshold=1, salt_buckets=5).collect()))
-    assert plain == salted
+    plain = sorted(map(tuple, RC.recommend_friends(t.users, block=10**9).collect()))
+    in_blocks = sorted(map(tuple, RC.recommend_friends(t.users, block=3).collect()))
+    assert plain == in_blocks
