@@ -25,7 +25,7 @@ from storelens.llm.common import pieces, text_batches
 SPACE = "▁"
 CHUNK_BYTES = 1 << 20
 # Lattice places that a worker remembers.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
 
 _UNITS = re.compile(r" *[^ \n]+|\n| +")
 
@@ -174,7 +174,9 @@ def _lattice(path: str, alpha: float = 0.5) -> PieceLattice:
 
 
 def sample_pieces(docs: DataFrame, model: str, seed: int = 0, alpha: float = 0.5) -> DataFrame:
-    """``doc_id, ids``: a sampled segmentation of every text into the pieces of the ``model`` file.
+    """``doc_id, ids, lossless``: a sampled segmentation of every text into the pieces of the ``model`` file.
+
+    ``lossless`` says whether the text decoded from ``ids`` is the same again.
 
     ``seed`` gives another sample of all texts; ``alpha`` below 1 evens out the
     shares of the segmentations, above 1 sharpens them.  Rows with equal ids and
@@ -185,10 +187,11 @@ def sample_pieces(docs: DataFrame, model: str, seed: int = 0, alpha: float = 0.5
         for names, texts in text_batches(batches, "doc_id", "text"):
             for part in pieces(texts, CHUNK_BYTES):
                 ids = lattice.sample(names[part], [t or "" for t in texts[part]], seed)
+                same = [t is None or lattice.decode(x.tolist()) == t for t, x in zip(texts[part], ids, strict=True)]
                 ids = [None if t is None else x for t, x in zip(texts[part], ids, strict=True)]
-                yield pa.record_batch([pa.array(names[part], pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                yield pa.record_batch([pa.array(names[part], pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["doc_id", "ids", "lossless"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_pieces(sampled: DataFrame, model: str) -> DataFrame:

@@ -76,9 +76,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of every document, and the text decoded from it."""
-    model = os.path.join(tokenizer_dir(), PIECE_BPE)
-    return piece_sampling.decode_pieces(piece_sampling.sample_pieces(_documents(spark, folder), model), model)
+    """A sampled segmentation of every document, and whether its text can be decoded from it exactly."""
+    return piece_sampling.sample_pieces(_documents(spark, folder), os.path.join(tokenizer_dir(), PIECE_BPE))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
