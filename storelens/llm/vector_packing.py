@@ -25,7 +25,8 @@ from storelens.llm.common import text_batches
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 # Token ids held while their documents are packed, and words whose ids a worker remembers.
-POOL, REMEMBERED = 1 << 21, 800_000
+POOL, REMEMBERED = 1 << 21, 1_500_000
+MARKS = tuple(".,;:!?")
 # A single space between two words: no token reaches across it, so what lies between can be encoded by itself.
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -38,6 +39,7 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.marks = dict(zip(MARKS, self._encoded(list(MARKS)), strict=True))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -56,8 +58,12 @@ class WordTokens:
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
-        new = list({w for c in cut for w in c[1:] if w not in known})
+        words = {w for c in cut for w in c[1:] if w not in known}
+        # A mark after a letter is a token of its own, so such words are put together from the word and the mark.
+        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
+        new = list({*(words - marked), *(w[:-1] for w in marked if w[:-1] not in known)})
         known.update(zip(new, self._encoded([w if w[0] == "\n" else " " + w for w in new]), strict=True))
+        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
         return [b"".join([h, *map(known.__getitem__, c[1:])]) for h, c in zip(heads, cut, strict=True)]
 
 
