@@ -188,7 +188,8 @@ def word_votes(blocks: DataFrame, frequent: list[bytes], classes: np.ndarray, ga
 def annotate(blocks: DataFrame, votes: DataFrame) -> DataFrame:
     """The blocks with every token's corpus-wide count and class; ``new_words`` counts each known word in one block only."""
     word, kind = Window.partitionBy("word"), Window.partitionBy("word", "class")
-    summed = votes.withColumn("votes", F.sum("n").over(kind)).select(
+    # Dealt out by word, the votes serve both windows; otherwise each would shuffle them.
+    summed = votes.repartition("word").withColumn("votes", F.sum("n").over(kind)).select(
         "block", "local", F.sum("n").over(word).alias("total"), F.max(F.struct("votes", "class")).over(word)["class"].alias("class"),
         (F.row_number().over(word.orderBy("class")) == 1).alias("first"))
 
