@@ -12,9 +12,9 @@ cross join it is an equi-join on ``(grid cell, category)``:
 
 A pair sharing several categories meets once per shared category; only the
 meeting on the smallest shared category is kept, so pairs come out exactly
-once without a de-duplicating shuffle.  Splitting the join key by category
-also spreads a dense city over many keys, and adaptive execution splits any
-key that is still skewed.
+once without a de-duplicating shuffle.  Where many businesses of a category
+share a cell, both sides are cut into blocks that meet pair by pair, so no join
+key holds more than one pair of blocks.
 
 The attribute statistics build on the same pairs, carrying each competitor's
 attribute keys and price along, and reduce them with one partial aggregate.
@@ -22,10 +22,14 @@ attribute keys and price along, and reduce them with one partial aggregate.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import haversine_km, split_items
+from storelens.functions import EARTH_RADIUS_KM, haversine_km, split_items
 from storelens.operators.attributes import normalize_value, raw_attribute_map
 
 PRICE_KEY = "RestaurantsPriceRange2"
@@ -45,67 +49,81 @@ def _prepared(business: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(c: DataFrame, t: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``i, j``: rows of one cell and category are cut into blocks, and each pair of blocks is a join key."""
+    key = ["clat", "clon", "cat"]
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+    cut = blocks(c, "c_blocks").join(blocks(t, "t_blocks"), key)
+
+    def dealt(side: DataFrame, row_id: str, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return side.join(cut, key).withColumn(own, F.pmod(F.xxhash64(row_id), own_blocks).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))).drop("c_blocks", "t_blocks")
+
+    return dealt(c, "business_id", "i", "c_blocks", "j", "t_blocks"), dealt(t, "t_id", "j", "t_blocks", "i", "c_blocks")
+
+
 def competitor_pairs(
     business: DataFrame,
     targets: DataFrame | None = None,
     max_km: float = 30.0,
-    box_deg: float = 0.3,
+    box_deg: float | None = 0.3,
+    block: int = 1000,
 ) -> DataFrame:
     """All (target, competitor) pairs with the competitor's columns and attribute summary.
 
+    Without ``box_deg`` only the distance counts, also across the 180th meridian.
     Columns: ``target_id, business_id, name, stars, attributes, distance_km,
     common_categories, attr_keys, has_price, price``.
     """
-    if box_deg is None or box_deg <= 0:
+    if box_deg is not None and box_deg <= 0:
         raise ValueError("box_deg must be a positive number of degrees")
-    cell = float(box_deg)
-    comp = _prepared(business).filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("stars").isNotNull()
-    )
-    tgt = _prepared(targets if targets is not None else business).filter(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("stars").isNotNull()
-    )
-
-    c = comp.select(
-        F.col("business_id"), "name", "stars", "attributes", "latitude", "longitude", "cats",
-        "attr_keys", "has_price", "price",
-        F.floor(F.col("latitude") / cell).alias("clat"),
-        F.floor(F.col("longitude") / cell).alias("clon"),
+    # Degrees of latitude that the search reaches.
+    reach = math.degrees(max_km / EARTH_RADIUS_KM) if box_deg is None else float(box_deg)
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("stars").isNotNull()
+    c = _prepared(business).filter(placed).select(
+        "business_id", "name", "stars", "attributes", "latitude", "longitude", "cats", "attr_keys", "has_price", "price",
+        F.floor(F.col("latitude") / reach).alias("clat"),
+        F.floor(F.col("longitude") / reach).alias("clon"),
         F.explode("cats").alias("cat"),
     )
 
-    def cells(v):
-        lo = F.floor((v - box_deg) / cell - _CELL_EPS)
-        hi = F.floor((v + box_deg) / cell + _CELL_EPS)
-        return F.sequence(lo, hi)
+    def cells(v, width):
+        return F.sequence(F.floor((v - width) / reach - _CELL_EPS), F.floor((v + width) / reach + _CELL_EPS))
 
+    lat, lon = F.col("latitude"), F.col("longitude")
+    if box_deg is None:
+        # A circle spans more degrees of longitude towards the poles, and all of them once it holds a pole.
+        width = F.when(F.abs(lat) + reach < 90, F.degrees(F.asin(F.least(F.lit(1.0), math.sin(math.radians(reach)) / F.cos(F.radians(lat)))))).otherwise(180.0)
+        lon_cells = F.array_distinct(F.concat(*[cells(lon + turn, width) for turn in (-360, 0, 360)]))
+    else:
+        lon_cells = cells(lon, F.lit(reach))
     t = (
-        tgt.select(
-            F.col("business_id").alias("t_id"),
-            F.col("stars").alias("t_stars"),
-            F.col("latitude").alias("t_lat"),
-            F.col("longitude").alias("t_lon"),
-            F.col("cats").alias("t_cats"),
-            cells(F.col("latitude")).alias("lat_cells"),
-            cells(F.col("longitude")).alias("lon_cells"),
+        _prepared(targets if targets is not None else business).filter(placed)
+        .select(
+            F.col("business_id").alias("t_id"), F.col("stars").alias("t_stars"), lat.alias("t_lat"), lon.alias("t_lon"),
+            F.col("cats").alias("t_cats"), cells(lat, F.lit(reach)).alias("lat_cells"), lon_cells.alias("lon_cells"),
         )
-        .withColumn("t_clat", F.explode("lat_cells"))
-        .withColumn("t_clon", F.explode("lon_cells"))
-        .withColumn("t_cat", F.explode("t_cats"))
+        .withColumn("clat", F.explode("lat_cells"))
+        .withColumn("clon", F.explode("lon_cells"))
+        .withColumn("cat", F.explode("t_cats"))
         .drop("lat_cells", "lon_cells")
     )
+    c, t = _in_blocks(c, t, block)
+    names = ("clat", "clon", "cat", "i", "j")
+    t = t.withColumnsRenamed({n: f"t_{n}" for n in names})
 
-    dist = haversine_km(F.col("t_lat"), F.col("t_lon"), F.col("latitude"), F.col("longitude"))
+    dist = haversine_km(F.col("t_lat"), F.col("t_lon"), lat, lon)
     shared = F.array_intersect(F.col("t_cats"), F.col("cats"))
+    in_box = F.lit(True) if box_deg is None else (F.abs(lat - F.col("t_lat")) <= box_deg) & (F.abs(lon - F.col("t_lon")) <= box_deg)
     # One condition, cheapest tests first: Spark evaluates a conjunction left to right and a
     # filter written after the join would be merged in front of these, putting trigonometry first.
     cond = (
-        (F.col("t_clat") == F.col("clat"))
-        & (F.col("t_clon") == F.col("clon"))
-        & (F.col("t_cat") == F.col("cat"))
+        reduce(and_, [F.col(f"t_{n}") == F.col(n) for n in names])
         & (F.col("stars") >= F.col("t_stars"))
-        & (F.abs(F.col("latitude") - F.col("t_lat")) <= box_deg)
-        & (F.abs(F.col("longitude") - F.col("t_lon")) <= box_deg)
+        & in_box
         & (F.col("t_id") != F.col("business_id"))
         & (F.col("cat") == F.array_min(shared))
         & (dist <= max_km)
@@ -119,7 +137,7 @@ def competitor_pairs(
 
 
 def find_competitors(
-    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float = 0.3
+    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float | None = 0.3
 ) -> DataFrame:
     """Competitors of every target (all businesses by default).
 
@@ -154,42 +172,31 @@ def _profile_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _stats_and_mode(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    counts = _profile_counts(pairs)
+def _summary(pairs: DataFrame) -> DataFrame:
+    """:func:`_profile_counts` with, on every row of a target, its number of competitors ``n`` and their commonest price in ``mode``."""
     per_target = Window.partitionBy("target_id")
-    stats = (
-        counts.filter(F.col("kind") <= 1)
-        .withColumn("n", F.max(F.when(F.col("kind") == 1, F.col("count"))).over(per_target))
-        .filter(F.col("kind") == 0)
-        .select(
-            "target_id",
-            F.col("key").alias("attribute_path"),
-            "count",
-            (F.col("count") / F.col("n")).alias("proportion"),
-        )
-    )
-    ranked = Window.partitionBy("target_id").orderBy(F.desc("count"), F.asc_nulls_last("key"))
-    mode = (
-        counts.filter(F.col("kind") == 2)
-        .withColumn("rn", F.row_number().over(ranked))
-        .filter(F.col("rn") == 1)
-        .select("target_id", F.col("key").alias("price_range"))
+    price = F.struct((-F.col("count")).alias("less"), F.col("key").isNull().alias("none"), F.col("key").alias("price"))
+    return _profile_counts(pairs).select(
+        "*",
+        F.max(F.when(F.col("kind") == 1, F.col("count"))).over(per_target).alias("n"),
+        F.min(F.when(F.col("kind") == 2, price)).over(per_target).alias("mode"),
     )
-    return stats, mode
 
 
 def competitor_attribute_stats(
-    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float = 0.3
+    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float | None = 0.3
 ) -> DataFrame:
     """Share of each target's competitors that have each attribute key (price key excluded)."""
-    return _stats_and_mode(competitor_pairs(business, targets, max_km, box_deg))[0]
+    return _summary(competitor_pairs(business, targets, max_km, box_deg)).filter(F.col("kind") == 0).select(
+        "target_id", F.col("key").alias("attribute_path"), "count", (F.col("count") / F.col("n")).alias("proportion"))
 
 
 def competitor_price_mode(
-    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float = 0.3
+    business: DataFrame, targets: DataFrame | None = None, max_km: float = 30.0, box_deg: float | None = 0.3
 ) -> DataFrame:
     """Most common price range among competitors having the key; ties to the lower text, NULL last."""
-    return _stats_and_mode(competitor_pairs(business, targets, max_km, box_deg))[1]
+    return _summary(competitor_pairs(business, targets, max_km, box_deg)).filter(
+        (F.col("kind") == 1) & F.col("mode").isNotNull()).select("target_id", F.col("mode.price").alias("price_range"))
 
 
 def competitor_gap(
@@ -197,7 +204,7 @@ def competitor_gap(
     targets: DataFrame | None = None,
     min_share: float = 0.1,
     max_km: float = 30.0,
-    box_deg: float = 0.3,
+    box_deg: float | None = 0.3,
 ) -> DataFrame:
     """For each target: whether it has each key held by more than ``min_share`` of its competitors.
 
@@ -206,23 +213,16 @@ def competitor_gap(
     label ends in ``None`` and the row is false.
     """
     tgt = targets if targets is not None else business
-    pairs = competitor_pairs(business, tgt, max_km, box_deg)
-    stats, mode = _stats_and_mode(pairs)
-    own = _prepared(tgt).select(F.col("business_id").alias("target_id"), "attr_keys", "price", "has_price")
-    keys = stats.filter(F.col("proportion") > min_share).join(own, "target_id").select(
-        "target_id",
-        F.col("attribute_path").alias("attribute"),
-        F.array_contains("attr_keys", F.col("attribute_path")).alias("matches"),
-    )
-    price = own.join(mode, "target_id", "left").select(
+    # The row that counts a target's competitors stands for its price; a target without any gets its row from the outer join.
+    found = _summary(competitor_pairs(business, tgt, max_km, box_deg)).filter(
+        (F.col("kind") == 1) | ((F.col("kind") == 0) & (F.col("count") / F.col("n") > min_share)))
+    own = _prepared(tgt).select(F.col("business_id").alias("target_id"), "attr_keys", "has_price", F.col("price").alias("own_price"))
+    is_key, mode = F.col("kind") == 0, F.col("mode.price")
+    return own.join(found, "target_id", "left").select(
         "target_id",
-        F.concat(F.lit(PRICE_LABEL), F.coalesce("price_range", F.lit("None"))).alias("attribute"),
-        F.coalesce(
-            F.col("has_price") & F.col("price_range").isNotNull() & (F.col("price") == F.col("price_range")),
-            F.lit(False),
-        ).alias("matches"),
+        F.when(is_key, F.col("key")).otherwise(F.concat(F.lit(PRICE_LABEL), F.coalesce(mode, F.lit("None")))).alias("attribute"),
+        F.coalesce(F.when(is_key, F.array_contains("attr_keys", F.col("key"))).otherwise(F.col("has_price") & (F.col("own_price") == mode)), F.lit(False)).alias("matches"),
     )
-    return keys.unionByName(price)
 
 
 # DuckDB reference SQL over views named like the raw tables, used by the tests: the plain

@@ -85,17 +85,18 @@ def tips_per_year(tip: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers_per_year(review: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per year.
+def approx_distinct_reviewers_per_year(review: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per year.
 
     Sketches merge map-side, so each year costs a few kilobytes of shuffle
-    however many reviews it has; ``rsd`` is the relative standard deviation.
+    however many reviews it has; 2**14 buckets
+    give a relative standard error below 1%.
     """
     return (
         review.select(F.year(parse_time("date")).alias("year"), "user_id")
         .filter(F.col("year").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("year")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_reviewers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).alias("approx_reviewers"))
         .orderBy("year")
     )
 

@@ -92,8 +92,9 @@ def pos_word_counts(
 
 # --- Word cloud: an in-context tagger built from the lexicon -----------------------------------
 
-# A token is a run of letters, optionally joined by apostrophes ("don't", "O'Hara"); case is kept.
-TOKEN_PATTERN = r"\p{L}+(?:'\p{L}+)*"
+# A token is a run of letters, optionally joined by apostrophes ("don't", "O'Hara"), or the end of a sentence; case is kept.
+SENTENCE_END = r"[.!?]"
+TOKEN_PATTERN = r"\p{L}+(?:'\p{L}+)*|" + SENTENCE_END
 # Tags after which a noun or adjective reading is preferred (determiners, adjectives, prepositions).
 NOMINAL_CONTEXT = ("DT", "JJ", "JJS", "IN", "PRP$")
 # Tags after which a verb reading is preferred (pronouns and modals).
@@ -114,15 +115,15 @@ def lexicon_tagger(lexicon: DataFrame) -> DataFrame:
 
 
 def tag_review_words(review: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``word, tag`` for every token of every review, tagged in context.
+    """``word, tag, count`` over the tokens of every review, tagged in context.
 
     A token's readings are its lexicon tags (exact case, else its lower-case
     form); unknown tokens read as ``NNP`` when capitalised, else ``NN``.  The
-    previous token's first reading picks among several: after a determiner,
+    previous token of the same sentence picks among several by its first reading: after a determiner,
     adjective or preposition a noun or adjective reading wins, after a pronoun
-    or modal a verb reading wins, otherwise the preferred reading.  The
-    lexicon is joined twice (word and previous word); it is small and fixed,
-    so Spark broadcasts it by its measured size.
+    or modal a verb reading wins, otherwise the preferred reading.  A tag
+    depends on nothing else, so words are counted by previous word first and only
+    the distinct pairs meet the lexicon.
     """
     tokens = spread(review.filter(F.col("text").isNotNull()).select("text")).select(
         F.regexp_extract_all("text", F.lit(TOKEN_PATTERN), 0).alias("toks")
@@ -134,7 +135,8 @@ def tag_review_words(review: DataFrame, lexicon: DataFrame) -> DataFrame:
                 F.concat(F.array(F.lit(None).cast("string")), F.col("toks")).alias("prev"),
             )
         ).alias("p")
-    ).select(F.col("p.word").alias("word"), F.col("p.prev").alias("prev")).filter(F.col("word").isNotNull())
+    ).select(F.col("p.word").alias("word"), F.col("p.prev").alias("prev")).filter(F.col("word").isNotNull() & ~F.col("word").rlike(SENTENCE_END))
+    pairs = pairs.groupBy("word", F.when(~F.col("prev").rlike(SENTENCE_END), F.col("prev")).alias("prev")).agg(F.count(F.lit(1)).alias("count"))
     tagger = lexicon_tagger(lexicon)
     exact = tagger.select(F.col("word").alias("w_exact"), F.col("tags").alias("t_exact"))
     lower = tagger.select(F.col("word").alias("w_lower"), F.col("tags").alias("t_lower"))
@@ -156,7 +158,7 @@ def tag_review_words(review: DataFrame, lexicon: DataFrame) -> DataFrame:
         .when(prev_tag.isin(*VERBAL_CONTEXT) & (F.size(verbal) > 0), verbal[0])
         .otherwise(readings[0])
     )
-    return j.select("word", tag.alias("tag"))
+    return j.select("word", tag.alias("tag"), "count")
 
 
 def word_cloud_counts(
@@ -167,14 +169,14 @@ def word_cloud_counts(
 ) -> DataFrame:
     """Nouns and adjectives found by tagging raw review text in context, case preserved.
 
-    ``tagger(review, lexicon)`` must return ``word, tag`` rows; the default is
-    :func:`tag_review_words`.  Counting is a plain partial aggregate.
+    ``tagger(review, lexicon)`` must return ``word, tag, count`` rows; the default is
+    :func:`tag_review_words`.
     """
     return (
         tagger(review, lexicon)
         .filter(F.col("tag").isin(*tags))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("count").alias("count"))
     )
 
 

@@ -2,9 +2,10 @@
 
 ``folder`` holds one ``<table>.parquet`` per table (``business``, ``review``,
 ``users``, ``checkin``, ``tip``, ``review_feed``, ``user_feed``, ``lexicon``).
-Jobs that write (publishing, exports, merges, streaming) write under a new
-folder inside the session's shared folder (``spark.checkpoint.dir``) and return
-what they wrote, read back.  Everything else returns a lazy DataFrame.
+Jobs that write do so inside the session's shared folder (``spark.checkpoint.dir``)
+and return what they wrote, read back: stored tables, exports and reports have one
+place for each input folder, where a new version replaces the last; merges and the
+stream use a new folder on each run.  Everything else returns a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from storelens.operators import text as T
 from storelens.operators import typed as TY
 from storelens.operators import users as U
 from storelens.plans import reports as RP
-from storelens.session import work_dir
+from storelens.session import published_dir, work_dir
 from storelens.sources import ingest as I
-from storelens.sources.sinks import export_json
+from storelens.sources.sinks import export_json, latest_paths
 from storelens.sources.tables import Tables, table_path
 from storelens.streaming import review_feed as S
 
@@ -185,12 +186,12 @@ def typed_tips(spark, folder): return TY.typed_tips(_t(spark, folder).tip)
 
 # --- ingestion, merges, streaming, exports (these write under the shared folder)
 def ingest_review_lines(spark, folder):
-    table, _ = I.ingest_review_lines(_t(spark, folder).review_feed, work_dir(spark, "review_table"))
+    table, _ = I.ingest_review_lines(_t(spark, folder).review_feed, published_dir(spark, "review_table", folder))
     return table
 
 
 def ingest_user_lines(spark, folder):
-    table, _ = I.ingest_user_lines(_t(spark, folder).user_feed, work_dir(spark, "users_table"))
+    table, _ = I.ingest_user_lines(_t(spark, folder).user_feed, published_dir(spark, "users_table", folder))
     return table
 
 
@@ -223,7 +224,7 @@ def stream_review_feed_ingest(spark, folder):
 
 def export_recommendations_json(spark, folder):
     t = _t(spark, folder)
-    return export_json(G.recommend_nearby(t.business, t.review), work_dir(spark, "recommendations_json"))
+    return export_json(G.recommend_nearby(t.business, t.review), published_dir(spark, "recommendations_json", folder))
 
 
 def table_overview(spark, folder):
@@ -234,7 +235,7 @@ def table_overview(spark, folder):
 def _refresh(group: str, spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     needed, _ = RP.REPORT_GROUPS[group]
-    return RP.refresh_report(group, {n: t[n] for n in needed}, work_dir(spark, f"report_{group}"))
+    return RP.refresh_report(group, {n: t[n] for n in needed}, published_dir(spark, f"report_{group}", folder))
 
 
 def refresh_business_report(spark, folder): return _refresh("business", spark, folder)
@@ -249,12 +250,13 @@ def refresh_overview_report(spark, folder): return _refresh("overview", spark, f
 
 
 def read_report(spark, folder):
-    """Refresh the business and user report groups and read their tables back, long rankings cut to ten rows."""
-    target = work_dir(spark, "report")
-    t, parts = _t(spark, folder), []
+    """The newest published business and user reports, long rankings cut to ten rows; refreshed first if never published."""
+    parts = []
     for group in ("business", "user"):
-        RP.refresh_report(group, {n: t[n] for n in RP.REPORT_GROUPS[group][0]}, f"{target}/{group}")
-        parts.append(RP.report_rows(spark, f"{target}/{group}").select(F.lit(group).alias("report"), "result", "position", "row"))
+        target = published_dir(spark, f"report_{group}", folder)
+        if not latest_paths(spark, target):
+            _refresh(group, spark, folder)
+        parts.append(RP.report_rows(spark, target).select(F.lit(group).alias("report"), "result", "position", "row"))
     return parts[0].unionByName(parts[1])
 
 

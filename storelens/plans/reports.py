@@ -25,8 +25,8 @@ from storelens.operators import users as U
 from storelens.sources.sinks import latest_paths, publish_group
 from storelens.sources.tables import spread
 
-# Only these groups read review text.
-TEXT_GROUPS = ("review", "wordcloud")
+# The only group whose results read review text itself; the review group reads word lists.
+TEXT_GROUP = "wordcloud"
 
 Inputs = Mapping[str, DataFrame]
 
@@ -87,15 +87,12 @@ def _score_group(t: Inputs) -> dict[str, DataFrame]:
 
 
 def _review_group(t: Inputs) -> dict[str, DataFrame]:
-    # Tokenised once: the word lists feed both the word counts and the word pairs.
-    arrays = t["review_words"]
-    pairs = T.pairs_of_arrays(arrays)
     return {
         "reviews_per_year": R.reviews_per_year(t["review"]),
         "reviewer_leaderboard": R.reviewer_leaderboard(t["review"], t["users"]),
-        "top_words": T.top_words_of_arrays(arrays),
-        "word_graph_nodes": T.word_graph_nodes(pairs),
-        "word_pairs": pairs,
+        "top_words": T.top_words_of_arrays(t["review_words"]),
+        "word_graph_nodes": T.word_graph_nodes(t["word_pairs"]),
+        "word_pairs": t["word_pairs"],
     }
 
 
@@ -142,15 +139,14 @@ def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
     """
     needed, build = REPORT_GROUPS[group]
     pruned = {
-        name: spread(tables[name].select(*REPORT_COLUMNS[name], *["text"] * (name == "review" and group in TEXT_GROUPS))).persist(StorageLevel.MEMORY_AND_DISK)
+        name: spread(tables[name].select(*REPORT_COLUMNS[name], *["text"] * (name == "review" and group == TEXT_GROUP))).persist(StorageLevel.MEMORY_AND_DISK)
         for name in needed
     }
     if group == "review":
-        pruned["review_words"] = (
-            pruned["review"].filter(F.col("text").isNotNull())
-            .select(word_array("text").alias("words"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        # Tokenised once for words and pairs, and the pairs counted once for edges and nodes.
+        texts = spread(tables["review"].filter(F.col("text").isNotNull()).select("text"))
+        pruned["review_words"] = texts.select(word_array("text").alias("words")).persist(StorageLevel.MEMORY_AND_DISK)
+        pruned["word_pairs"] = T.pairs_of_arrays(pruned["review_words"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for df in pruned.values():  # fill the caches, so that the writes that follow side by side don't compute them twice
             df.count()

@@ -8,6 +8,7 @@ running session and never invented by the library.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def published_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Where job ``name`` publishes what it makes of the tables in ``folder``: the same place on every run."""
+    return f"{shared_dir(spark)}/storelens/{name}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/storelens/{name}/{uuid.uuid4().hex}"

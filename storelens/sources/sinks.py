@@ -21,6 +21,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +101,13 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Paths of the newest committed version of each table under ``root`` (a few rows)."""
-    log = committed(spark, root)
+    """Paths of the newest committed version of each table under ``root`` (a few rows); none before the first commit."""
+    try:
+        log = committed(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
     newest = log.groupBy("result").agg(F.max_by("path", "version").alias("path"))
     return {r["result"]: r["path"] for r in newest.collect()}
 

@@ -80,34 +80,34 @@ def start_review_feed_stream(
     return writer.start()
 
 
-def _base_path(spark: SparkSession, target: str) -> str | None:
-    try:
-        return latest_paths(spark, f"{target}/base").get("")
-    except Exception:
-        return None
-
-
-CHANGE_SCHEMA_COLUMNS = tuple(c.split()[0] for c in CHANGE_SCHEMA.split(", "))
+CHANGE_COLUMNS = tuple(c.split()[0] for c in CHANGE_SCHEMA.split(", "))
 
 
 def _all_rows(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.schema(CHANGE_SCHEMA).parquet(f"{target}/changes").select(*CHANGE_SCHEMA_COLUMNS)
-    base = _base_path(spark, target)
-    if base:
-        rows = rows.unionByName(spark.read.schema(CHANGE_SCHEMA).parquet(base).select(*CHANGE_SCHEMA_COLUMNS))
-    return rows
+    """The newest base and the change sets written after it; ``batch`` is the change set, in the base the last one folded in."""
+    schema = f"{CHANGE_SCHEMA}, batch bigint"
+    changes = spark.read.schema(schema).parquet(f"{target}/changes").select(*CHANGE_COLUMNS, "batch")
+    path = latest_paths(spark, f"{target}/base").get("")
+    if path is None:
+        return changes
+    base = spark.read.schema(schema).parquet(path)
+    last = base.agg(F.max("batch")).first()[0]
+    return base.unionByName(changes if last is None else changes.filter(F.col("batch") > last))
 
 
 def current_reviews(spark: SparkSession, target: str) -> DataFrame:
-    """The table as of now: one row per review id, the winner over the base and all change sets."""
+    """The table as of now: one row per review id, the winner over the base and the later change sets."""
     return pick_latest_reviews(_all_rows(spark, target)).select(*FEED_REVIEW_COLUMNS)
 
 
 def compact(spark: SparkSession, target: str) -> int:
     """Publish the current winners (raw line kept) as a new base version; returns its row count.
 
-    Change sets stay in place and remain valid input, so compaction never
-    changes what readers see.
+    Readers see the same rows as before, but no longer read the change sets that
+    were folded in.  Run it between runs of the stream, when no change set is
+    half written.
     """
-    winners = pick_latest_reviews(_all_rows(spark, target), keep_line=True)
-    return publish(winners.select(*CHANGE_SCHEMA_COLUMNS), f"{target}/base")[1]
+    rows = _all_rows(spark, target)
+    last = rows.agg(F.max("batch")).first()[0]
+    winners = pick_latest_reviews(rows, keep_line=True).select(*CHANGE_COLUMNS, F.lit(last).cast("bigint").alias("batch"))
+    return publish(winners, f"{target}/base")[1]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from storelens.operators import attributes as A
 from storelens.operators import competitors as CP
@@ -85,3 +86,26 @@ def test_grid_join_equals_plain_predicate(spark, rows):
                     and abs(c[5] - t[5]) <= 0.3 and haversine(t[4], t[5], c[4], c[5]) <= 30):
                 want.add((t[0], c[0]))
     assert got == want
+
+
+SCHEMA = "business_id string, name string, stars double, attributes string, latitude double, longitude double, categories string"
+
+
+def test_a_dense_cell_is_joined_in_blocks(spark):
+    df = spark.createDataFrame([(f"b{i}", "n", 3.0, None, 10.0, 10.0, "A") for i in range(60)], SCHEMA)
+    pairs = CP.competitor_pairs(df, block=7).select("target_id", "business_id").collect()
+    assert sorted(map(tuple, pairs)) == sorted((f"b{i}", f"b{j}") for i in range(60) for j in range(60) if i != j)
+
+    rows = df.select("business_id", F.lit(0).alias("clat"), F.lit(0).alias("clon"), F.lit("A").alias("cat"))
+    left, right = CP._in_blocks(rows, rows.withColumnRenamed("business_id", "t_id"), 7)
+    sizes = left.groupBy("i", "j").count().collect()
+    assert len(sizes) == 81 and max(r["count"] for r in sizes) < 20
+    assert right.count() == 60 * 9
+
+
+def test_without_a_box_the_circle_counts_alone(spark):
+    places = [(0.0, 179.95), (0.0, -179.95), (0.0, 179.5), (70.0, 10.0), (70.0, 10.7), (89.9, 0.0), (89.9, 180.0), (-90.0, 5.0), (-89.8, 90.0), (70.27, 10.0)]
+    df = spark.createDataFrame([(f"b{i}", "n", 3.0, None, lat, lon, "A") for i, (lat, lon) in enumerate(places)], SCHEMA)
+    got = {tuple(r) for r in CP.find_competitors(df, box_deg=None).select("target_id", "business_id").collect()}
+    want = {(f"b{i}", f"b{j}") for i, a in enumerate(places) for j, b in enumerate(places) if i != j and haversine(*a, *b) <= 30}
+    assert got == want and ("b0", "b1") in got and ("b5", "b6") in got and ("b3", "b4") in got
