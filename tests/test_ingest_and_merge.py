@@ -121,3 +121,26 @@ def test_stream_matches_batch_rule_across_restarts(spark):
     assert sorted(map(tuple, S.current_reviews(spark, f"{base}/table").collect()), key=repr) == want
     quarantined = spark.read.parquet(f"{base}/quarantine").count()
     assert quarantined == I.parse_review_lines(feed).filter("review_id IS NULL").count()
+
+
+def test_reads_after_compaction_skip_folded_change_sets(spark):
+    base = work_dir(spark, "test_compaction")
+    kwargs = dict(target=f"{base}/table", checkpoint=f"{base}/ckpt", quarantine=f"{base}/quarantine", source_format="parquet", available_now=True)
+
+    def arrive(*rows):
+        # Lines made up for the test.
+        lines = [(f'{{"review_id": "{k}", "date": "{day} 10:00:00", "text": "{text}"}}',) for k, day, text in rows]
+        spark.createDataFrame(lines, "json_body string").write.mode("append").parquet(f"{base}/source")
+        S.start_review_feed_stream(spark, f"{base}/source", **kwargs).awaitTermination()
+
+    def texts():
+        return {r.review_id: r.text for r in S.current_reviews(spark, f"{base}/table").collect()}
+
+    arrive(("a", "2020-01-02", "second"), ("a", "2020-01-01", "first"), ("b", "2020-01-01", "only"))
+    assert S.compact(spark, f"{base}/table") == 2
+    assert S._all_rows(spark, f"{base}/table").count() == 2
+    arrive(("a", "2020-01-03", "third"), ("b", "2019-01-01", "late"))
+    assert S._all_rows(spark, f"{base}/table").count() == 4
+    assert texts() == {"a": "third", "b": "only"}
+    assert S.compact(spark, f"{base}/table") == 2 and S.compact(spark, f"{base}/table") == 2
+    assert texts() == {"a": "third", "b": "only"}
