@@ -1,7 +1,13 @@
-"""Removal of lines that an earlier document already has."""
+"""Removal of lines and passages that an earlier document already has.
+
+Lines are cut into sentences.  What is compared are whole lines and stretches of
+neighbouring sentences, both of some minimum length, so that a passage is found
+even where it starts or ends inside a line.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,11 +17,39 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import text_batches, written
 
+_SENTENCE = re.compile(r"[^\n.!?。！？]*(?:[.!?。！？]+[^\S\n]*|\n|\Z)")
+SPANS = "array<struct<start:bigint,end:bigint>>"
+
+
+def stretches(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
+    """``start, end`` in characters and the normalised words of what is compared of a text.
+
+    These are the lines of ``min_words`` words or more, and from each sentence on
+    the fewest sentences that have as many.  Words are in lower case with single
+    spaces between them.
+    """
+    start = 0
+    for line in text.split("\n"):
+        if len(line) >= 2 * min_words - 1 and len(w := line.lower().split()) >= min_words:
+            yield start, start + len(line), " ".join(w)
+        start += len(line) + 1
+    found = [(m.start(), m.end(), m[0].lower().split()) for m in _SENTENCE.finditer(text)]
+    found = [s for s in found if s[2]]
+    last, held = 0, 0
+    for first, (start, _, w) in enumerate(found):
+        while held < min_words and last < len(found):
+            held += len(found[last][2])
+            last += 1
+        if held < min_words:
+            return
+        yield start, found[last - 1][1], " ".join(x for s in found[first:last] for x in s[2])
+        held -= len(w)
+
 
-def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each line of ``min_words`` words or more: its place in characters and a 128-bit digest.
+def digests(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row for each stretch of ``docs`` (``doc_id, text_key, text``): its place and a 128-bit digest.
 
-    Lines are compared in lower case with single spaces between words.
+    A stretch that overlaps the first one with the same words in its document is no repeat of it and has no row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -23,41 +57,68 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
         for ids, keys, texts in text_batches(batches, "doc_id", "text_key", "text"):
             rows = []
             for doc_id, key, text in zip(ids, keys, texts, strict=True):
-                start = 0
-                for n, line in enumerate((text or "").split("\n")):
-                    w = line.lower().split() if len(line) >= 2 * min_words - 1 else ()
-                    if len(w) >= min_words:
-                        rows.append((doc_id, key, n, start, start + len(line), xxhash.xxh3_128_digest(" ".join(w))))
-                    start += len(line) + 1
+                ends: dict[bytes, int] = {}
+                for start, end, w in stretches(text or "", min_words):
+                    digest = xxhash.xxh3_128_digest(w)
+                    if digest not in ends or start >= ends[digest]:
+                        ends.setdefault(digest, end)
+                        rows.append((doc_id, key, start, end, digest))
             if rows:
-                *columns, digests = zip(*rows, strict=True)
-                halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+                *columns, found = zip(*rows, strict=True)
+                halves = np.frombuffer(b"".join(found), "<i8").reshape(-1, 2)
                 yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), halves[:, 0].copy(), halves[:, 1].copy()],
-                                      ["doc_id", "text_key", "line", "start", "end", "d1", "d2"])
+                                      ["doc_id", "text_key", "start", "end", "d1", "d2"])
+
+    return docs.mapInArrow(run, "doc_id long, text_key long, start long, end long, d1 long, d2 long")
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without ``spans``, and the places really taken out: spans that touch are one, and whole lines go with their line break."""
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and not text[joined[-1][1] : start].strip():
+            joined[-1][1] = max(end, joined[-1][1])
+        else:
+            joined.append([start, end])
+    kept, at = [], 0
+    for span in joined:
+        if span[0] == 0 or text[span[0] - 1] == "\n":
+            if span[1] < len(text):
+                span[1] += text[span[1]] == "\n"
+            else:
+                span[0] = max(span[0] - 1, 0)
+        kept.append(text[at : span[0]])
+        at = span[1]
+    return "".join([*kept, text[at:]]), [(a, b) for a, b in joined]
+
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, line long, start long, end long, d1 long, d2 long")
+def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    rows = []
+    for t, s in zip(text.to_pylist(), spans.to_pylist(), strict=True):
+        left, removed = without(t, [(x["start"], x["end"]) for x in s]) if s else (t, [])
+        rows.append({"text": left, "removed": [{"start": a, "end": b} for a, b in removed]})
+    return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(place))]))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """``docs`` with every repeated line but the first taken out of ``text``, and ``removed``, the places taken out.
+    """``docs`` with every repeated line or passage but the first taken out of ``text``, and ``removed``, the places taken out.
 
     Occurrences rank by ``doc_id`` (null last), then by place.  ``removed`` lists
-    ``start, end`` in characters of the original text, in order; a line goes with
-    its line break.  Shorter lines stay, so headings and sign-offs do no harm.  A
-    null text stays null, and a text of which nothing is left is empty.  Whole
-    rows that are repeated count as one document.  All other columns stay; one
-    called ``removed`` is replaced.
+    ``start, end`` in characters of the original text, in order: the text is the
+    original without them.  What has fewer than ``min_words`` words stays, so
+    headings and sign-offs do no harm.  A null text stays null, and a text of
+    which nothing is left is empty.  Whole rows that are repeated count as one
+    document.  All other columns stay; one called ``removed`` is replaced.
     """
-    keyed = docs.drop("removed").withColumn("text_key", F.xxhash64("text"))
-    lines = written(line_digests(keyed.select(F.col("doc_id").cast("long"), "text_key", "text"), min_words), "lines")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line")
-    first = lines.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    later = lines.join(first, ["d1", "d2"]).filter(place != F.col("first"))
-    gone = later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct("line", "start", "end"))).alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), "gone")
-    joined = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
-    left = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(gone.line, cast(i as bigint))), '\\n')")
-    spans = F.transform("gone", lambda g: F.struct(g["start"].alias("start"), g["end"].alias("end")))
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return joined.withColumns({"text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(left), "removed": F.coalesce(spans, none)}
-                              ).drop("_doc", "_key", "gone", "text_key")
+    docs = docs.drop("removed")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    found = written(digests(keyed.select(F.col("id").alias("doc_id"), F.col("key").alias("text_key"), "row.text"), min_words), "stretches")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
+    first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    later = found.join(first, ["d1", "d2"]).filter(place != F.col("first"))
+    gone = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
+    joined = keyed.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    cut_out = F.arrow_udf(_cut, f"struct<text:string,removed:{SPANS}>")
+    cut = joined.select("row", cut_out("row.text", "gone").alias("cut"))
+    return cut.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns), F.col("cut.removed").alias("removed"))

@@ -102,11 +102,24 @@ def test_repeated_lines(docs, empty):
     assert len(got) == len(TEXTS) + 1 and got[0]["text"] is None and got[5]["text"] == LONG and got[7]["text"] == ""
     assert got[8]["text"] == SHARED and got[9]["text"] == TEXTS[9].split("\n")[1]
     for i, text in enumerate(TEXTS):
+        left, at = "", 0
         for start, end in got[i]["removed"]:
-            assert "\n" not in text[start:end] and len(text[start:end].split()) >= 20
+            assert start >= at and len(text[start:end].split()) >= 20
+            left, at = left + text[at:start], end
+        assert got[i]["text"] == (None if text is None else left + text[at:])
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_passages_inside_lines(spark):
+    passage = ". ".join(prose(9) for _ in range(8)) + "."
+    texts = [f"{prose(12)}. {prose(5)} {passage} {prose(30)}.", f"{prose(25)}.\n{prose(7)} {passage}\n{prose(8)}. Yes. No.", "Yes. No. " * 9, "Yes. No.\nYes."]
+    rows = [(1, texts[0], "a"), (2, texts[1], "b"), (3, texts[2], "c"), (4, texts[3], "d")]
+    got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, text_key string")).collect()}
+    assert [got[i]["text"] for i in (1, 3, 4)] == [texts[0], texts[2], texts[3]]
+    inner = passage.split(". ", 1)[1]
+    assert got[2]["text"] == texts[1].replace(inner, "") and got[2]["text_key"] == "b"
+
+
 def test_packing(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     limits = vector_packing.Limits(256, 8, 200)
