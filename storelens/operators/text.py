@@ -219,32 +219,32 @@ def word_graph_undirected_edges(pairs: DataFrame) -> DataFrame:
 
 
 # DuckDB reference SQL over views named like the raw tables, used by the tests.
-_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
+STOP_LIST_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
 _CLEAN = (
     "trim(regexp_replace(lower(text), '[^a-z \\t\\n\\x0B\\f\\r]', '', 'g'), E' \\t\\n\\x0B\\f\\r')"
 )
-_TOKENS = f"""
-SELECT review_id, stars, generate_subscripts(t, 1) - 1 AS position, unnest(t) AS word
-FROM (SELECT review_id, stars, regexp_split_to_array({_CLEAN}, '[ \\t\\n\\x0B\\f\\r]+') AS t
+TOKENS_SQL = f"""
+SELECT review_id, business_id, stars, generate_subscripts(t, 1) - 1 AS position, unnest(t) AS word
+FROM (SELECT review_id, business_id, stars, regexp_split_to_array({_CLEAN}, '[ \\t\\n\\x0B\\f\\r]+') AS t
       FROM review WHERE text IS NOT NULL)
 """
 REVIEW_TOKENS_SQL = f"""
-SELECT review_id, CAST(position AS INTEGER) AS position, word FROM ({_TOKENS})
-WHERE word <> '' AND word NOT IN ({_STOP_LIST})
+SELECT review_id, CAST(position AS INTEGER) AS position, word FROM ({TOKENS_SQL})
+WHERE word <> '' AND word NOT IN ({STOP_LIST_SQL})
 """
 TOP_WORDS_SQL = f"""
 SELECT word, count(*) AS count FROM ({REVIEW_TOKENS_SQL}) GROUP BY word ORDER BY count DESC, word LIMIT 20
 """
 TOP_POSITIVE_WORDS_SQL = f"""
-SELECT word, count(*) AS count FROM ({_TOKENS}) WHERE word <> '' AND word NOT IN ({_STOP_LIST})
+SELECT word, count(*) AS count FROM ({TOKENS_SQL}) WHERE word <> '' AND word NOT IN ({STOP_LIST_SQL})
 AND stars >= 3.0 GROUP BY word ORDER BY count DESC, word LIMIT 10
 """
 TOP_NEGATIVE_WORDS_SQL = f"""
-SELECT word, count(*) AS count FROM ({_TOKENS}) WHERE word <> '' AND word NOT IN ({_STOP_LIST})
+SELECT word, count(*) AS count FROM ({TOKENS_SQL}) WHERE word <> '' AND word NOT IN ({STOP_LIST_SQL})
 AND stars <= 3.0 GROUP BY word ORDER BY count DESC, word LIMIT 10
 """
 POS_WORD_COUNTS_SQL = f"""
-SELECT word, count(*) AS count FROM ({_TOKENS}) WHERE word <> ''
+SELECT word, count(*) AS count FROM ({TOKENS_SQL}) WHERE word <> ''
 AND word IN (SELECT word FROM lexicon WHERE tag LIKE 'NN%' OR tag LIKE 'JJ%') GROUP BY word
 """
 WORD_PAIRS_SQL = f"""

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from storelens.operators import activity as AC
 from storelens.operators import attributes as A
+from storelens.operators import audit as AU
 from storelens.operators import business as B
 from storelens.operators import checkins as C
 from storelens.operators import competitors as CP
 from storelens.operators import geo as G
 from storelens.operators import hours as H
+from storelens.operators import influence as IN
+from storelens.operators import keywords as K
 from storelens.operators import merge as M
 from storelens.operators import profiles as P
 from storelens.operators import recommend as RC
 from storelens.operators import reviews as R
+from storelens.operators import star_prediction as SP
 from storelens.operators import text as T
 from storelens.operators import typed as TY
 from storelens.operators import users as U
@@ -280,3 +284,20 @@ def recompute_business_ratings(spark, folder):
 def user_profile(spark, folder):
     t = _t(spark, folder)
     return AC.user_profile(t.users, t.review, t.tip, t.business)
+
+
+# --- checks, loading and learned scores
+def audit_base_tables(spark, folder): return AU.audit_base_tables(_t(spark, folder), published_dir(spark, "quarantine", folder))
+
+
+def load_exports_and_refresh_reports(spark, folder):
+    return RP.load_exports_and_refresh(_t(spark, folder), published_dir(spark, "loaded_store", folder))
+
+
+def predict_review_stars(spark, folder): return SP.predict_review_stars(_t(spark, folder).review)
+def influential_users(spark, folder): return IN.influential_users(_t(spark, folder).users, work_dir(spark, "influence"))
+
+
+def business_keywords(spark, folder):
+    t = _t(spark, folder)
+    return K.business_keywords(t.business, t.review)

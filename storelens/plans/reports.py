@@ -9,7 +9,8 @@ previous refresh; a refresh that fails midway changes nothing they can read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -22,7 +23,9 @@ from storelens.operators import checkins as C
 from storelens.operators import reviews as R
 from storelens.operators import text as T
 from storelens.operators import users as U
-from storelens.sources.sinks import latest_paths, publish_group
+from storelens.operators.merge import upsert_reviews, upsert_users
+from storelens.sources.ingest import parse_review_lines, parse_user_lines
+from storelens.sources.sinks import commit, latest_paths, new_version, publish_group, write_version
 from storelens.sources.tables import spread
 
 # The only group whose results read review text itself; the review group reads word lists.
@@ -132,31 +135,71 @@ REPORT_GROUPS: dict[str, tuple[tuple[str, ...], Callable[[Inputs], dict[str, Dat
 }
 
 
-def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
-    """Recompute report ``group`` from ``tables`` and publish it under ``target``.
+@contextmanager
+def cached_inputs(tables: Inputs, needed: Iterable[str], review_text: bool = False, word_lists: bool = False) -> Iterator[dict[str, DataFrame]]:
+    """The ``needed`` tables, cut to the columns that reports read and cached until the block ends.
 
-    Returns the manifest ``result, rows``.
+    ``word_lists`` adds ``review_words`` and ``word_pairs``: texts are tokenised
+    once for words and pairs, and pairs counted once for edges and nodes.
     """
-    needed, build = REPORT_GROUPS[group]
-    pruned = {
-        name: spread(tables[name].select(*REPORT_COLUMNS[name], *["text"] * (name == "review" and group == TEXT_GROUP))).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = {
+        name: spread(tables[name].select(*REPORT_COLUMNS[name], *["text"] * (name == "review" and review_text))).persist(StorageLevel.MEMORY_AND_DISK)
         for name in needed
     }
-    if group == "review":
-        # Tokenised once for words and pairs, and the pairs counted once for edges and nodes.
+    if word_lists:
         texts = spread(tables["review"].filter(F.col("text").isNotNull()).select("text"))
-        pruned["review_words"] = texts.select(word_array("text").alias("words")).persist(StorageLevel.MEMORY_AND_DISK)
-        pruned["word_pairs"] = T.pairs_of_arrays(pruned["review_words"]).persist(StorageLevel.MEMORY_AND_DISK)
+        cached["review_words"] = texts.select(word_array("text").alias("words")).persist(StorageLevel.MEMORY_AND_DISK)
+        cached["word_pairs"] = T.pairs_of_arrays(cached["review_words"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for df in pruned.values():  # fill the caches, so that the writes that follow side by side don't compute them twice
+        for df in cached.values():  # fill the caches, so that the writes that follow side by side don't compute them twice
             df.count()
-        manifest = publish_group(build(pruned), target)
-        return manifest.persist()
+        yield cached
     finally:
-        for df in pruned.values():
+        for df in cached.values():
             df.unpersist()
 
 
+def refresh_report(group: str, tables: Inputs, target: str) -> DataFrame:
+    """Recompute report ``group`` from ``tables`` and publish it under ``target``.
+
+    Returns the manifest ``result, rows``.
+    """
+    needed, build = REPORT_GROUPS[group]
+    with cached_inputs(tables, needed, review_text=group == TEXT_GROUP, word_lists=group == "review") as inputs:
+        return publish_group(build(inputs), target).persist()
+
+
+# The groups that are rebuilt after the exports are loaded; the word cloud has a job of its own.
+LOADED_GROUPS = ("business", "checkin", "user", "score", "review", "restaurant", "yearly", "overview")
+
+
+def load_exports_and_refresh(tables: Inputs, target: str) -> DataFrame:
+    """Merge the exports into the review and user tables, rebuild the reports from them and publish all of it at once.
+
+    Export lines that are not a JSON object or have no id are published beside
+    them as ``rejected_reviews`` and ``rejected_users``.  Readers of ``target``
+    see the last complete run until this one is complete.  Returns
+    ``report, result, rows``; the merged tables and rejected lines are in report ``load``.
+    """
+    version = new_version()
+    loaded = write_version({
+        "review": upsert_reviews(tables["review"], tables["review_feed"]),
+        "users": upsert_users(tables["users"], tables["user_feed"]),
+        "rejected_reviews": parse_review_lines(tables["review_feed"], keep_line=True).filter("review_id IS NULL").select("_line"),
+        "rejected_users": parse_user_lines(tables["user_feed"], keep_line=True).filter("user_id IS NULL").select("_line"),
+    }, target, version)
+    spark = tables["review"].sparkSession
+    merged = {name: spark.read.parquet(path) for _, name, path, _ in loaded if name in ("review", "users")}
+    with cached_inputs({**{n: tables[n] for n in ("business", "checkin", "tip")}, **merged}, ("business", "review", "users", "checkin", "tip"), word_lists=True) as inputs:
+        groups = {g: REPORT_GROUPS[g][1](inputs) for g in LOADED_GROUPS}
+        # A result that several groups have is written once.
+        reports = write_version({name: df for results in groups.values() for name, df in results.items()}, target, version)
+    commit(spark, target, loaded + reports)
+    rows = {name: n for _, name, _, n in reports}
+    listed = [("load", name, n) for _, name, _, n in loaded] + [(g, name, rows[name]) for g, results in groups.items() for name in results]
+    return spark.createDataFrame(listed, "report string, result string, rows bigint")
+
+
 # Long rankings are cut to this many rows when read, in these orders.
 READ_LIMIT = 10
 READ_ORDERS = {

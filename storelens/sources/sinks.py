@@ -39,7 +39,8 @@ def _version_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/{VERSIONS}/{version}" if name else f"{root.rstrip('/')}/{VERSIONS}/{version}"
 
 
-def _commit(spark: SparkSession, root: str, entries: list[tuple[str, str, str, int]]) -> None:
+def commit(spark: SparkSession, root: str, entries: list[tuple[str, str, str, int]]) -> None:
+    """Make written versions the current ones, all at once."""
     rows = [(v, r, p, n) for v, r, p, n in entries]
     (
         spark.createDataFrame(rows, "version string, result string, path string, rows bigint")
@@ -50,33 +51,41 @@ def _commit(spark: SparkSession, root: str, entries: list[tuple[str, str, str, i
     )
 
 
-def publish_group(
-    results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", parallel_writes: int = 8
-) -> DataFrame:
-    """Write every result as a new version under ``root/<name>``, then commit them all at once.
+def write_version(
+    results: Mapping[str, DataFrame], root: str, version: str, fmt: str = "parquet", parallel_writes: int = 8
+) -> list[tuple[str, str, str, int]]:
+    """Write every result under ``root/<name>`` as ``version``, which readers don't see before :func:`commit`.
 
     The writes are independent Spark jobs submitted from ``parallel_writes``
     threads, so small results share the cluster instead of queueing.  Returns
-    the manifest ``result, rows``: each table's row count as read back from
-    the written files.
+    ``version, name, path, rows`` per result; rows are counted in the written files.
     """
     if not results:
         raise ValueError("nothing to publish")
-    spark = next(iter(results.values())).sparkSession
-    version = new_version()
 
     def write(item):
         name, df = item
         path = _version_path(root, name, version)
         df.write.mode("errorifexists").format(fmt).save(path)
-        reader = spark.read.format(fmt)
+        reader = df.sparkSession.read.format(fmt)
         if fmt != "parquet":
             reader = reader.schema(df.schema)
         return version, name, path, reader.load(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(results)))) as pool:
-        entries = list(pool.map(write, results.items()))
-    _commit(spark, root, entries)
+        return list(pool.map(write, results.items()))
+
+
+def publish_group(
+    results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", parallel_writes: int = 8
+) -> DataFrame:
+    """Write every result as a new version under ``root/<name>``, then commit them all at once.
+
+    Returns the manifest ``result, rows``.
+    """
+    entries = write_version(results, root, new_version(), fmt, parallel_writes)
+    spark = next(iter(results.values())).sparkSession
+    commit(spark, root, entries)
     return spark.createDataFrame([(n, r) for _, n, _, r in entries], "result string, rows bigint")
 
 
@@ -91,7 +100,7 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet") -> tuple[DataFrame,
         reader = reader.schema(df.schema)
     written = reader.load(path)
     rows = written.count()
-    _commit(spark, root, [(version, "", path, rows)])
+    commit(spark, root, [(version, "", path, rows)])
     return written, rows
 
 

@@ -2,10 +2,12 @@
 
 import pytest
 
+from storelens.operators import audit as AU
 from storelens.operators import business as B
 from storelens.operators import checkins as C
 from storelens.operators import competitors as CP
 from storelens.operators import geo as G
+from storelens.operators import keywords as K
 from storelens.operators import recommend as RC
 from storelens.operators import reviews as R
 from storelens.operators import text as T
@@ -66,6 +68,8 @@ CASES = {
     "checkins_per_year": C.CHECKINS_PER_YEAR_SQL,
     "typed_reviews": TY.TYPED_REVIEWS_SQL,
     "typed_tips": TY.TYPED_TIPS_SQL,
+    "audit_base_tables": AU.AUDIT_BASE_TABLES_SQL,
+    "business_keywords": K.BUSINESS_KEYWORDS_SQL,
 }
 
 
