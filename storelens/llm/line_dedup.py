@@ -47,7 +47,7 @@ def stretches(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
 
 
 def digests(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row for each stretch of ``docs`` (``doc_id, text_key, text``): its place and a 128-bit digest.
+    """One row for each stretch of ``docs`` (``doc_id, text_key, text``): its place and a 96-bit digest.
 
     A stretch that overlaps the first one with the same words in its document is no repeat of it and has no row.
     """
@@ -65,11 +65,11 @@ def digests(docs: DataFrame, min_words: int) -> DataFrame:
                         rows.append((doc_id, key, start, end, digest))
             if rows:
                 *columns, found = zip(*rows, strict=True)
-                halves = np.frombuffer(b"".join(found), "<i8").reshape(-1, 2)
-                yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), halves[:, 0].copy(), halves[:, 1].copy()],
+                parts = np.frombuffer(b"".join(found), "<i4").reshape(-1, 4)
+                yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), parts[:, :2].copy().view("<i8").ravel(), parts[:, 2].copy()],
                                       ["doc_id", "text_key", "start", "end", "d1", "d2"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, start long, end long, d1 long, d2 long")
+    return docs.mapInArrow(run, "doc_id long, text_key long, start long, end long, d1 long, d2 int")
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
@@ -116,6 +116,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     found = written(digests(keyed.select(F.col("id").alias("doc_id"), F.col("key").alias("text_key"), "row.text"), min_words), "stretches")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     first = found.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Read from files, both sides of the join are shuffled for it alone, so that Spark can split a stretch that is very common.
+    first = written(first, "first_stretches")
     later = found.join(first, ["d1", "d2"]).filter(place != F.col("first"))
     gone = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
     joined = keyed.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
