@@ -120,6 +120,22 @@ def test_passages_inside_lines(spark):
     assert got[2]["text"] == texts[1].replace(inner, "") and got[2]["text_key"] == "b"
 
 
+def test_passages_without_whole_sentences(spark):
+    def made(n):
+        return [f"w{R.randrange(10**6)}" for _ in range(n)]
+
+    rows, passages = [], []
+    for i in range(40):
+        passage = made(50)
+        passage[R.randrange(50)] += "."
+        passages.append(" ".join(passage))
+        rows += [(2 * i + k, f"{' '.join(made(R.randint(1, 40)))} {passages[i]} {' '.join(made(R.randint(1, 40)))}.") for k in (0, 1)]
+    got = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        spans, at = got[i]["removed"], text.index(passages[i // 2])
+        assert len(spans) == i % 2 and all(at <= a < b <= at + len(passages[i // 2]) + 1 for a, b in spans)
+
+
 def test_packing(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     limits = vector_packing.Limits(256, 8, 200)
