@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ def stretches(text: str, min_words: int) -> Iterator[tuple[int, int, str, bool]]
 def digests(docs: DataFrame, min_words: int) -> DataFrame:
     """One row for each stretch of ``docs`` (``doc_id, text_key, text``): its place and a 96-bit digest.
 
-    A stretch that overlaps the first one with the same words in its document is no repeat of it and has no row.
+    A stretch that overlaps the one before it with the same words in its document is no repeat of it and has no row.
     """
     def table(rows: list[tuple]) -> pa.RecordBatch:
         *columns, whole, found = zip(*rows, strict=True)
@@ -117,10 +118,10 @@ def digests(docs: DataFrame, min_words: int) -> DataFrame:
         for ids, keys, texts in text_batches(batches, "doc_id", "text_key", "text"):
             for doc_id, key, text in zip(ids, keys, texts, strict=True):
                 ends: dict[bytes, int] = {}
-                for start, end, w, whole in stretches(text or "", min_words):
-                    digest = xxhash.xxh3_128_digest(w)
-                    if digest not in ends or start >= ends[digest]:
-                        ends.setdefault(digest, end)
+                found = [(start, end, whole, xxhash.xxh3_128_digest(w)) for start, end, w, whole in stretches(text or "", min_words)]
+                for start, end, whole, digest in sorted(found, key=itemgetter(0)):
+                    if start >= ends.get(digest, 0):
+                        ends[digest] = end
                         rows.append((doc_id, key, start, end, whole, digest))
                 if len(rows) >= ROWS:
                     yield table(rows)

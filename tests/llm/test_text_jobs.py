@@ -136,6 +136,13 @@ def test_passages_without_whole_sentences(spark):
         assert len(spans) == i % 2 and all(at <= a < b <= at + len(passages[i // 2]) + 1 for a, b in spans)
 
 
+def test_sentence_inside_a_line_and_as_a_line(spark):
+    sentence, before, after = prose(22) + ".", prose(6), prose(7)
+    rows = [(1, sentence), (2, f"{before}. {sentence} {after}.\n{sentence}")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: sentence, 2: f"{before}. {after}."}
+
+
 def test_packing(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     limits = vector_packing.Limits(256, 8, 200)
