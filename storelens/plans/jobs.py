@@ -10,6 +10,8 @@ stream use a new folder on each run.  Everything else returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,14 +256,14 @@ def refresh_overview_report(spark, folder): return _refresh("overview", spark, f
 
 
 def read_report(spark, folder):
-    """The newest published business and user reports, long rankings cut to ten rows; refreshed first if never published."""
+    """The newest published reports of all groups, long rankings cut to ten rows; refreshed first if never published."""
     parts = []
-    for group in ("business", "user"):
+    for group in RP.REPORT_GROUPS:
         target = published_dir(spark, f"report_{group}", folder)
         if not latest_paths(spark, target):
             _refresh(group, spark, folder)
         parts.append(RP.report_rows(spark, target).select(F.lit(group).alias("report"), "result", "position", "row"))
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --- opening hours, activity and rating checks

@@ -202,6 +202,8 @@ def load_exports_and_refresh(tables: Inputs, target: str) -> DataFrame:
 
 # Long rankings are cut to this many rows when read, in these orders.
 READ_LIMIT = 10
+# Numbering a table takes all of its rows to one task, so longer ones are read without positions.
+NUMBERED_ROWS = 10_000
 READ_ORDERS = {
     "business_checkin_ranking": (("total_checkins", "desc"), ("name", "asc_nulls_last"), ("city", "asc_nulls_last")),
     "city_checkin_ranking": (("total_checkins", "desc"), ("city", "asc_nulls_last")),
@@ -224,12 +226,14 @@ def read_report(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 def report_rows(spark: SparkSession, target: str) -> DataFrame:
     """The tables of :func:`read_report` as rows: ``result, position, row``, each row as a JSON object.
 
-    Every table holds a few rows by now; those without an order of their own are ordered by their columns.
+    Tables without an order of their own are ordered by their columns.  Those of
+    more than ``NUMBERED_ROWS`` rows are whole too, but their ``position`` is null.
     """
     parts = []
     for name, df in read_report(spark, target).items():
         order = [getattr(F, how)(c) for c, how in READ_ORDERS.get(name, [(c, "asc_nulls_last") for c in df.columns])]
-        position = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order))
+        short = name in READ_ORDERS or df.count() <= NUMBERED_ROWS
+        position = F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*order)) if short else F.lit(None).cast("int")
         parts.append(df.select(F.lit(name).alias("result"), position.alias("position"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
     return reduce(DataFrame.unionByName, parts)
 

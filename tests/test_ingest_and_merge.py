@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import merge as M
+from storelens.plans import jobs
 from storelens.plans import reports as RP
 from storelens.session import work_dir
 from storelens.sources import ingest as I
@@ -102,6 +103,12 @@ def test_report_refresh_and_read(spark):
     assert tables["checkins_per_hour"].count() == manifest["checkins_per_hour"]
 
 
+def test_all_report_groups_are_read(spark):
+    rows = jobs.read_report(spark, data_dir("sf0.001")).groupBy("report", "result").agg(F.count("*").alias("n"), F.max("position").alias("last")).collect()
+    assert {r["report"] for r in rows} == set(RP.REPORT_GROUPS)
+    assert all(r["last"] == (r["n"] if r["n"] <= RP.NUMBERED_ROWS else None) for r in rows)
+
+
 def test_stream_matches_batch_rule_across_restarts(spark):
     d = data_dir("sf0.01")
     feed = Tables(spark, d).review_feed
