@@ -1,9 +1,11 @@
-"""Helpers shared by the text jobs: word bytes, stable sampling and durable intermediate tables."""
+"""Helpers shared by the text jobs: word bytes, stable sampling, durable intermediate tables and token ids."""
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -95,3 +97,51 @@ def unpack_ints(data: bytes) -> np.ndarray:
 def tokenizer_dir() -> str:
     """The folder of public tokenizer files that the environment names."""
     return os.environ["TOKENIZER_DIR"]
+
+
+# How the public byte-level vocabularies cut text before they merge bytes.
+BYTE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it is visible in Latin-1, else the next from U+0100 on."""
+    visible = {b for b in range(256) if 33 <= b <= 126 or 161 <= b and b != 173}
+    hidden = [b for b in range(256) if b not in visible]
+    return {**{chr(b): b for b in visible}, **{chr(256 + i): b for i, b in enumerate(hidden)}}
+
+
+class ByteTokenizer:
+    """Token ids of a byte-level BPE file, the same as the ``tokenizers`` library gives, but found faster.
+
+    The merges of such a file stand in the order of their ids, so the ids serve
+    as ranks.  Texts with blanks too long for the split pattern go to
+    ``tokenizers`` itself.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as f:
+            file = json.load(f)
+        self.path, self.special = path, {t["content"]: t["id"] for t in file["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in file["model"]["vocab"].items() if t not in self.special}
+        self.token_bytes = {i: b for b, i in ranks.items()}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
+
+    def ids(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of ``text``; with ``special``, the strings of special tokens in it become those tokens."""
+        try:
+            return np.frombuffer(self.encoding._core_bpe.encode_to_tiktoken_buffer(text, set(self.special) if special else set()), np.uint32)
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_file(self.path)
+            slow.encode_special_tokens = not special
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """The tokenizer of a file, loaded once in each Python worker."""
+    return ByteTokenizer(path)

@@ -9,18 +9,22 @@ the text is to that language.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.common import judged_texts, kept_texts
+from storelens.llm.common import judged_texts, pieces
 
 # A text is parsed in stretches of this many bytes, side by side; each adds one phrase at most, for every language alike.
 STRETCH = 512
 # Bytes of text that are parsed together.
 CHUNK = 1 << 22
+# Bytes that the parsing tables of all languages take at most; with more languages, each sample is cut shorter.
+TABLE_BYTES = 1 << 27
 
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
@@ -72,12 +76,12 @@ def parsing_table(sample: bytes, alphabet: np.ndarray, size: int) -> np.ndarray:
 
 
 def language_samples(docs: DataFrame, learn: Column, sample_rows: int, sample_bytes: int, max_languages: int) -> list[tuple[str, bytes]]:
-    """Up to ``sample_bytes`` of labelled text per language, from its ``sample_rows`` rows of lowest hash."""
+    """Up to ``sample_bytes`` of labelled text per language: the texts of its ``sample_rows`` rows of lowest hash, one after another until the sample is full."""
     labelled = docs.filter(learn & F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     few = labelled.select("lang", "doc_id", F.row_number().over(order).alias("n")).filter(F.col("n") <= sample_rows)
     rows = labelled.join(F.broadcast(few.orderBy("n", "lang").limit(sample_rows * max_languages)), ["lang", "doc_id"]).select(
-        "lang", "n", F.expr(f"substring(cast(text as binary), 1, {sample_bytes // 8})").alias("text"))
+        "lang", "n", F.expr(f"substring(cast(text as binary), 1, {sample_bytes})").alias("text"))
     found: dict[str, bytes] = {}
     for lang, _, text in sorted(rows.collect()):
         found[lang] = (found.get(lang, b"") + bytes(text).lower() + b"\n")[:sample_bytes]
@@ -90,6 +94,9 @@ class LanguageModel:
     def __init__(self, samples: list[tuple[str, bytes]]):
         seen = sorted(set(b"".join(t for _, t in samples)))
         self.size = len(seen) + 2  # padding, then bytes that no sample has, then the others
+        # An automaton has two states a byte at most, each with a 4-byte entry for every character.
+        most = TABLE_BYTES // (8 * self.size * max(1, len(samples)))
+        samples = [(n, t[:most]) for n, t in samples]
         self.alphabet = np.ones(256, np.uint8)
         self.alphabet[seen] = np.arange(2, self.size)
         self.alphabet[65:91] = self.alphabet[97:123]
@@ -118,14 +125,19 @@ class LanguageModel:
         return out
 
     def predict(self, texts: list[bytes | None]) -> dict[str, np.ndarray]:
-        lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
+        """Per text the language, its weight against the others, and the bits that a byte takes in it."""
+        lang, score, bits = np.full(len(texts), "und", object), np.zeros(len(texts)), np.zeros(len(texts))
         at = np.array([i for i, t in enumerate(texts) if self.names and has_letter(t)], int)
         if len(at):
-            cost = self.phrases([texts[i] for i in at]) * self.bits
+            phrases = self.phrases([texts[i] for i in at])
+            cost = phrases * self.bits
+            size = np.array([len(texts[i]) for i in at])
+            # The phrases that a stretch's end cuts off say nothing of the text.
+            bits[at] = ((phrases + (-size // STRETCH)[:, None]) * self.bits).min(axis=1) / size
             cost -= cost.min(axis=1, keepdims=True)
             score[at] = 1 / np.exp2(-np.minimum(cost, 1000)).sum(axis=1)
             lang[at] = np.array(self.names, object)[cost.argmin(axis=1)]
-        return {"lang_pred": lang, "score": score}
+        return {"lang_pred": lang, "score": score, "bits": bits}
 
 
 def has_letter(text: bytes | None) -> bool:
@@ -143,16 +155,29 @@ def fit_languages(docs: DataFrame, learn: Column, sample_rows: int = 64, sample_
 
 
 def predict_languages(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, judged by its whole text alone.
+    """``doc_id, lang_pred, score, bits`` for every document, judged by its whole text alone.
 
     ``score`` is the winner's weight if every further bit of a language's
-    parsing halves its odds.  A null text, one without a letter, and every text
-    if the model has no language get ``und`` and 0.  Repeated rows get a row
-    each; other columns are ignored.
+    parsing halves its odds; ``bits`` is what a byte of the text takes in it.  A
+    null text, one without a letter, and every text if the model has no language
+    get ``und`` and 0.  Repeated rows get a row each; other columns are ignored.
     """
-    return judged_texts(docs, lambda texts: model.value.predict(texts), "doc_id long, lang_pred string, score double", CHUNK)
+    return judged_texts(docs, lambda texts: model.value.predict(texts), "doc_id long, lang_pred string, score double, bits double", CHUNK)
 
 
-def in_known_language(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with all their columns."""
-    return kept_texts(docs, lambda texts: model.value.predict(texts)["lang_pred"] != "und", CHUNK)
+def in_known_language(docs: DataFrame, model: Broadcast, most_bits: float = 4.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of the model, with all their columns; ``lang`` becomes that language.
+
+    A text that takes over ``most_bits`` a byte in every language, such as
+    random letters, markup or another script, is in none of them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b.column("text").cast(pa.binary()).to_pylist()
+            found = [model.value.predict(texts[part]) for part in pieces(texts, CHUNK)]
+            if found:
+                lang, bits = (np.concatenate([f[name] for f in found]) for name in ("lang_pred", "bits"))
+                renamed = b.set_column(b.schema.get_field_index("lang"), "lang", pa.array(lang, pa.string()))
+                yield renamed.filter(pa.array((lang != "und") & (bits <= most_bits)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -8,10 +8,7 @@ first and no limit runs out long before the others.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,53 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.common import text_batches
+from storelens.llm.common import byte_tokenizer, text_batches
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-# Token ids held while their documents are packed, and words whose ids a worker remembers.
-POOL, REMEMBERED = 1 << 21, 1_500_000
-MARKS = tuple(".,;:!?")
-# A single space between two words: no token reaches across it, so what lies between can be encoded by itself.
-_SAFE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class WordTokens:
-    """Token ids of whole texts, put together from those of their words, which are remembered."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.marks = dict(zip(MARKS, self._encoded(list(MARKS)), strict=True))
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    @staticmethod
-    def _cut(text: str) -> list[str]:
-        """The words of a text, without the single space before each; a line's first word keeps its line break instead."""
-        if len(" ".join(text.split())) == len(text):  # no two blanks together
-            return text.replace("\n", " \n").split(" ")
-        return _SAFE.split(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers, the same as the tokenizer's own for the whole text."""
-        cut = [self._cut(t) for t in texts]
-        heads = self._encoded([c[0] for c in cut])
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known = self.known
-        words = {w for c in cut for w in c[1:] if w not in known}
-        # A mark after a letter is a token of its own, so such words are put together from the word and the mark.
-        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
-        new = list({*(words - marked), *(w[:-1] for w in marked if w[:-1] not in known)})
-        known.update(zip(new, self._encoded([w if w[0] == "\n" else " " + w for w in new]), strict=True))
-        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
-        return [b"".join([h, *map(known.__getitem__, c[1:])]) for h, c in zip(heads, cut, strict=True)]
-
-
-_tokenizers: dict[str, WordTokens] = {}
+# Token ids that wait before some of them are packed.
+POOL = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -80,52 +35,82 @@ class Limits:
 
 
 class Packer:
-    """Fills sequences with pieces of documents; :meth:`fill` may be called again as documents arrive."""
+    """Fills sequences with pieces of documents; :meth:`fill` may be called again as documents arrive.
+
+    Pieces with the same needs wait on one pile, so the time to find the next
+    one depends on how many lengths there are, not on how many pieces wait.
+    """
 
     def __init__(self, limits: Limits):
-        self.limits, self.cap = limits, np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-        self.doc, self.start, self.need = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 3))
+        self.limits, self.left = limits, 0
+        self._renew({})
+
+    def _renew(self, piles: dict[tuple[int, int], list[tuple[int, int]]]) -> None:
+        """Starts over with ``piles`` of pieces, ``document, start``, by their tokens and their loss-bearing ones."""
+        self.piles, self.place = list(piles.values()), {need: i for i, need in enumerate(piles)}
+        room = 2 * len(piles) + 1024
+        self.tokens, self.loss, self.waits = np.zeros(room), np.zeros(room), np.zeros(room, bool)
+        for i, need in enumerate(piles):
+            self.tokens[i], self.loss[i] = need
+            self.waits[i] = True
+
+    def _put(self, need: tuple[int, int], piece: tuple[int, int]) -> None:
+        i = self.place.get(need)
+        if i is None:
+            if len(self.piles) == len(self.waits):
+                self._renew(self._waiting())
+            i = self.place[need] = len(self.piles)
+            self.piles.append([])
+            self.tokens[i], self.loss[i] = need
+        self.piles[i].append(piece)
+        self.waits[i] = True
+
+    def _waiting(self) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        return {need: self.piles[i] for need, i in self.place.items() if self.piles[i]}
+
+    def documents(self) -> set[int]:
+        """Those of which a piece still waits."""
+        return {doc for pile in self.piles for doc, _ in pile}
 
     def add(self, doc: int, tokens: int, free: int) -> None:
         """A document of ``tokens`` ids, the first ``free`` of which bear no loss."""
-        self.doc, self.start = np.append(self.doc, doc), np.append(self.start, 0)
-        self.need = np.vstack([self.need, [tokens, 1, max(tokens - free, 0)]])
-
-    def _cut(self, i: int, room: np.ndarray) -> int:
-        """How many ids of piece ``i`` fit into ``room``."""
-        tokens, _, loss = self.need[i]
-        return int(min(tokens, room[0], tokens - loss + room[2])) if room[1] >= 1 else 0
+        self._put((tokens, max(tokens - free, 0)), (doc, 0))
+        self.left += tokens
+
+    def _next(self, tokens: int, segments: int, loss: int) -> int | None:
+        """The pile of the best piece for what is left of a sequence: one that fits whole, else one to cut."""
+        fits = self.waits & (self.tokens <= tokens) & (self.loss <= loss)
+        if not fits.any():
+            fits = self.waits
+            if not fits.any():
+                return None
+        gain = self.tokens * (tokens / self.limits.tokens**2) + self.loss * (loss / self.limits.loss_tokens**2) + segments / self.limits.segments**2
+        return int(np.argmax(np.where(fits, gain, -1)))
 
     def fill(self, last: bool) -> Iterator[list[tuple[int, int, int]]]:
         """Sequences as lists of ``document, start, length``; what doesn't fill one waits, unless this is the ``last`` call.
 
         At the end, the rest is cut into sequences whose lengths are powers of two, which need no padding.
         """
-        alive = np.ones(len(self.doc), bool)
-        weight = 1 / self.cap**2
-        left = self.need[:, 0].sum()
-        while left >= self.limits.tokens or last and left:
-            goal = self.limits.tokens if left >= self.limits.tokens else 1 << (int(left).bit_length() - 1)
-            room, sequence = self.cap.copy(), []
-            room[0] = goal
-            while room[0] and room[1] >= 1:
-                fits = np.flatnonzero(alive & (self.need <= room).all(axis=1))
-                among = fits if len(fits) else np.flatnonzero(alive)
-                if not len(among):
-                    break
-                i = int(among[np.argmax(self.need[among] @ (room * weight))])
-                n = self._cut(i, room)
+        while self.left >= self.limits.tokens or last and self.left:
+            room = self.limits.tokens if self.left >= self.limits.tokens else 1 << (self.left.bit_length() - 1)
+            segments, loss_room, sequence = self.limits.segments, self.limits.loss_tokens, []
+            while room and segments and (i := self._next(room, segments, loss_room)) is not None:
+                tokens, loss = int(self.tokens[i]), int(self.loss[i])
+                free = tokens - loss
+                n = min(tokens, room, free + loss_room)
                 if not n:
                     break
-                free = self.need[i, 0] - self.need[i, 2]
-                sequence.append((int(self.doc[i]), int(self.start[i]), n))
-                room -= [n, 1, max(n - free, 0)]
-                self.start[i] += n
-                self.need[i] -= [n, 0, max(n - free, 0)]
-                alive[i] = self.need[i, 0] > 0
-                left -= n
+                doc, start = self.piles[i].pop()
+                self.waits[i] = bool(self.piles[i])
+                used = max(n - free, 0)
+                if n < tokens:
+                    self._put((tokens - n, loss - used), (doc, start + n))
+                sequence.append((doc, start, n))
+                room, segments, loss_room = room - n, segments - 1, loss_room - used
+                self.left -= n
             yield sequence
-        self.doc, self.start, self.need = self.doc[alive], self.start[alive], self.need[alive]
+        self._renew(self._waiting())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), loss_free: str | None = None) -> DataFrame:
@@ -143,37 +128,34 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
     packed as often as they occur.
     """
     free = F.coalesce(F.col(loss_free).cast("long"), F.lit(1)) if loss_free else F.lit(1).cast("long")
+    fields = [f.split()[0] for f in SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, WordTokens(tokenizer))
-        packer, held, names, size = Packer(limits), {}, {}, 0
-        sequence_id, number, end = TaskContext.get().partitionId() << 32, 0, array("I", [end_id]).tobytes()
+        encoder, packer, held = byte_tokenizer(tokenizer), Packer(limits), {}
+        sequence_id, number, end = TaskContext.get().partitionId() << 32, 0, np.array([end_id], np.uint32)
 
         def rows(last: bool) -> pa.RecordBatch:
-            nonlocal sequence_id, size
+            nonlocal sequence_id
             out = []
             for sequence in packer.fill(last):
                 offset = 0
                 for doc, start, length in sequence:
-                    ids = held[doc]
-                    out.append((names[doc], start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), len(ids) // 4, sequence_id, offset))
+                    name, ids = held[doc]
+                    out.append((name, start, length, zlib.crc32(ids[start : start + length]), len(ids), sequence_id, offset))
                     offset += length
                 sequence_id += 1
-            waiting = set(packer.doc.tolist())
+            waiting = packer.documents()
             for doc in [d for d in held if d not in waiting]:
-                del held[doc], names[doc]
-            size = sum(map(len, held.values()))
-            fields = [f.split()[0] for f in SCHEMA.split(", ")]
+                del held[doc]
             return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else [[]] * len(fields))], fields)
 
         for ids, texts, frees in text_batches(batches, "doc_id", "text", "free"):
-            for at in range(0, len(ids), 256):
-                for name, tokens, n in zip(ids[at : at + 256], encoder.encode([t or "" for t in texts[at : at + 256]]), frees[at : at + 256], strict=True):
-                    held[number], names[number] = tokens + end, name
-                    packer.add(number, len(tokens) // 4 + 1, n)
-                    number, size = number + 1, size + len(tokens) + 4
-                    if size >= 4 * POOL:
-                        yield rows(False)
+            for name, text, n in zip(ids, texts, frees, strict=True):
+                held[number] = name, np.concatenate([encoder.ids(text or ""), end])
+                packer.add(number, len(held[number][1]), n)
+                number += 1
+                if packer.left >= POOL:
+                    yield rows(False)
         yield rows(True)
 
     return docs.select(F.col("doc_id").cast("long"), "text", free.alias("free")).mapInArrow(run, SCHEMA)

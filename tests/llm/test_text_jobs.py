@@ -4,6 +4,7 @@ import collections
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from storelens.llm import class_ngrams, cross_parsing, line_dedup, passage_attention, piece_sampling, simhash_pigeonhole, suffix_repeats, vector_packing
+from storelens.llm.common import byte_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, component_id string, removed int"
 R = random.Random(3)
@@ -73,6 +75,31 @@ def test_languages(spark, docs, empty):
     assert cross_parsing.predict_languages(docs, cross_parsing.fit_languages(empty, F.lit(True))).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_no_language_go(spark):
+    odd = ["".join(chr(R.randint(97, 122)) for _ in range(900)), "漢字かな" * 90, "12 34", None]
+    known = [(i, prose(150), "en", "clash", 1) for i in range(40)]
+    docs = spark.createDataFrame([*known, *((100 + i, t, "en", "clash", 1) for i, t in enumerate(odd)), (200, prose(90), None, None, None)], SCHEMA)
+    got = cross_parsing.in_known_language(docs, cross_parsing.fit_languages(docs.filter("doc_id < 30"), F.lit(True)))
+    assert got.columns == docs.columns and {r["doc_id"]: r["lang"] for r in got.collect()} == {**{i: "en" for i in range(40)}, 200: "en"}
+
+
+def test_parsing_equals_search_for_the_longest_phrases():
+    """Phrases of every text, found with plain substring search in each sample."""
+    samples = [("a", " ".join(R.choices(WORDS, k=200)).encode()), ("b", " ".join(R.choices(WORDS[:40], k=200)).encode())]
+    texts = [prose(R.randint(1, 60)).encode()[:500] for _ in range(20)]
+    want = []
+    for text in texts:
+        row = []
+        for _, sample in samples:
+            n, at = 1, 0
+            for end in range(1, len(text) + 1):
+                if text[at:end] not in sample:
+                    n, at = n + 1, end - 1
+            row.append(float(n))
+        want.append(row)
+    assert cross_parsing.LanguageModel(samples).phrases(texts).tolist() == want
+
+
 def test_fewest_phrases():
     model = cross_parsing.LanguageModel([("a", b"abcabd"), ("b", b"xyz")])
     # "a" has it as abcabd|c; in "b" every character is a phrase of its own.
@@ -149,10 +176,11 @@ def test_packing(docs, empty):
     rows = vector_packing.pack_documents(docs.filter("doc_id <> 20"), path, 1, limits).collect()
     from tokenizers import Tokenizer
 
-    size = {i: len(Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(TEXTS[:12])}
-    for i, n in size.items():
-        spans = sorted((r["start"], r["length"]) for r in rows if r["doc_id"] == i)
-        assert [s for s, _ in spans] == [0, *itertools.accumulate(m for _, m in spans)][:-1] and sum(m for _, m in spans) == n
+    for i, text in enumerate(TEXTS[:12]):
+        ids = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 1]
+        spans = sorted((r["start"], r["length"], r["ids_crc32"]) for r in rows if r["doc_id"] == i)
+        assert [s for s, _, _ in spans] == [0, *itertools.accumulate(m for _, m, _ in spans)][:-1] and sum(m for _, m, _ in spans) == len(ids)
+        assert all(crc == zlib.crc32(np.array(ids[s : s + m], "<u4").tobytes()) for s, m, crc in spans)
     for _, group in itertools.groupby(sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])), lambda r: r["sequence_id"]):
         group = list(group)
         assert sum(r["length"] for r in group) <= 256 and len(group) <= 8 and sum(r["length"] - (r["start"] == 0) for r in group) <= 200
@@ -160,6 +188,31 @@ def test_packing(docs, empty):
     assert vector_packing.pack_documents(empty, path, 1).count() == 0
 
 
+def test_many_short_texts_pack_whole():
+    packer = vector_packing.Packer(vector_packing.Limits())
+    size = [R.randint(1, 60) for _ in range(40_000)]
+    for i, n in enumerate(size):
+        packer.add(i, n, R.randint(0, 3))
+    took = collections.Counter()
+    for sequence in packer.fill(True):
+        assert sum(n for _, _, n in sequence) <= 2048 and len(sequence) <= 64
+        for doc, _, n in sequence:
+            took[doc] += n
+    assert [took[i] for i in range(len(size))] == size
+
+
+def test_token_ids_of_odd_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    ours, theirs = byte_tokenizer(path), Tokenizer.from_file(path)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "a", "B", "the", "12", ".", "'s", "'", "é", "漢", "\u3000", "\xa0", "<|endoftext|>", "\u200b", "😀", "don't"]
+    for text in [*("".join(R.choices(parts, k=R.randint(0, 30))) for _ in range(3000)), " " * 300_000 + "x"]:
+        assert ours.ids(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+    theirs.encode_special_tokens = True
+    assert ours.ids("a<|endoftext|>", special=False).tolist() == theirs.encode("a<|endoftext|>", add_special_tokens=False).ids
+
+
 def test_pieces_round_trip(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     first, again = (piece_sampling.decode_pieces(piece_sampling.sample_pieces(d, path), path) for d in (docs, docs.repartition(4)))
