@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose text is in no language."""
+    """Drops documents whose text is in no language of the corpus, and corrects the language of the others."""
     return cross_parsing.in_known_language(docs, cross_parsing.fit_languages(docs, F.lit(True)))
 
 
