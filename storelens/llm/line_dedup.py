@@ -10,13 +10,14 @@ is found wherever it starts, even if it holds no whole sentence.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from storelens.llm.common import text_batches, written
 
@@ -26,7 +27,7 @@ _BLANK = np.array([chr(c).isspace() for c in range(0x3002)])  # no character aft
 #: Bits of the map of repeated digests. It takes 32 MB however many there are; past some 10^8, more single ones slip through to the exact comparison.
 MAP_BITS = 1 << 28
 ROWS = 1 << 16
-SPANS = "array<struct<start:bigint,end:bigint>>"
+SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
 def landmarks(rank: np.ndarray, width: int) -> np.ndarray:
@@ -195,18 +196,24 @@ def without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[in
     return "".join([*kept, text[at:]]), [(a, b) for a, b in removed]
 
 
-def _cutter(min_words: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+def cut_out(rows: DataFrame, columns: list[str], min_words: int) -> DataFrame:
+    """The fields of ``row`` with the stretches of ``gone`` taken out of ``text``, and ``removed``, the places taken out."""
+    kinds = rows.schema["row"].dataType
 
-    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        for t, s in zip(text.to_pylist(), spans.to_pylist(), strict=True):
-            whole, others = ([(x["start"], x["end"]) for x in s or [] if x["whole"] == kind] for kind in (True, False))
-            left, removed = without(t, taken(t, whole, others, min_words)) if s else (t, [])
-            rows.append({"text": left, "removed": [{"start": a, "end": b} for a, b in removed]})
-        return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(place))]))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            fields, texts, places = b.column(0).flatten(), [], []
+            text = fields[columns.index("text")]
+            for t, s in zip(text.to_pylist(), b.column(1).to_pylist(), strict=True):
+                whole, others = ([(x["start"], x["end"]) for x in s or [] if x["whole"] == kind] for kind in (True, False))
+                left, removed = without(t, taken(t, whole, others, min_words)) if s else (t, [])
+                texts.append(left)
+                places.append([{"start": a, "end": b} for a, b in removed])
+            fields[columns.index("text")] = pa.array(texts, text.type)
+            spans = pa.array(places, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            yield pa.record_batch([*fields, spans], [*columns, "removed"])
 
-    return cut
+    return rows.mapInArrow(run, StructType([*kinds.fields, StructField("removed", SPANS)]))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -230,6 +237,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     later = found.join(first, ["d1", "d2"]).filter(place != F.col("first"))
     gone = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end", "whole")).alias("gone"))
     joined = keyed.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
-    cut_out = F.arrow_udf(_cutter(min_words), f"struct<text:string,removed:{SPANS}>")
-    cut = joined.select("row", cut_out("row.text", "gone").alias("cut"))
-    return cut.select(*(F.col("cut.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns), F.col("cut.removed").alias("removed"))
+    return cut_out(joined.select("row", "gone"), docs.columns, min_words)
