@@ -4,28 +4,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
     capture_index,
     class_ngrams,
     cross_parsing,
+    license_notices,
     line_dedup,
     multi_index,
     passage_attention,
     piece_sampling,
     simhash_pigeonhole,
     suffix_repeats,
+    token_alignment,
     vector_packing,
 )
-from storelens.llm.common import remainder, tokenizer_dir
+from storelens.llm.common import remainder, tokenizer_dir, written
 from storelens.session import work_dir
 from storelens.sources.tables import read_folder_table
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # The id that ends a document in a packed sequence.
 END_ID = 1
+# Notices whose exact places are reported by themselves.
+PLAIN_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +95,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = passage_attention.fit_quality(docs, read_folder_table(spark, folder, "labels").filter(~held_out))
     return passage_attention.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document: exact places of the plain ones, and the labels of all, with errors or without."""
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    exact = F.filter("notices", lambda n: n["notice"].isin(*PLAIN_NOTICES) & (n["errors"] == 0))
+    right = F.array_max(F.transform("notices", lambda n: 1 - n["errors"] / F.length(n["notice"])))
+    places = F.transform("exact", lambda n: n["first_word"])
+    return license_notices.find_notices(_documents(spark, folder)).withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(F.col("exact")).alias("base_labels"), labels(F.col("notices")).alias("labels"), F.coalesce(right, F.lit(0.0)).alias("score"))
+
+
+def document_token_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how common its links are in all of them."""
+    files = [os.path.join(tokenizer_dir(), f) for f in (BYTE_BPE, PIECE_BPE)]
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = token_alignment.align_tokens(_documents(spark, folder), *files).withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.weigh_links(written(aligned, "aligned_tokens"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
