@@ -12,6 +12,8 @@ into typed columns with one consistent set of rules:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,11 +44,28 @@ def parse_date_prefix(c: str | Column) -> Column:
     return F.when(head.rlike(DATE_PATTERN), head.try_cast("date"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it, even inside lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def last_of_each_key(m: Column) -> Column:
     """Map ``m`` with the last value of every repeated key; JSON text read as a map keeps them all."""
-    keys = F.map_keys(m)
-    last = F.filter(F.map_entries(m), lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"]))
-    return F.map_from_entries(last)
+    def last(m: Column) -> Column:
+        keys = F.map_keys(m)
+        some = F.filter(F.map_entries(m), lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(F.map_from_entries(some))
+
+    return bound(m, last)
+
+
+# A text in double or single quotes.
+QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+
+
+def replace_unquoted(text: Column, pattern: str, new: str) -> Column:
+    """Every match of ``pattern`` outside quotes replaced with ``new``, in which the pattern's own groups count from 2."""
+    return F.regexp_replace(text, rf"""(?s)\G((?:(?!{pattern})(?:{QUOTED}|[^"']))*+){pattern}""", f"$1{new}")
 
 
 # One JSON object whose values are all strings, and nothing after it.

@@ -4,8 +4,8 @@ Attribute text is JSON-like but often Python-flavoured: single quotes,
 ``u'...'`` string prefixes and bare ``True``/``False``/``None``.  It is parsed
 with Spark's JSON reader into ``map<string,string>`` (which accepts single
 quotes); a repeated key keeps its last value.  Text that fails is parsed once
-more after rewriting the Python tokens that stand in value position; text that
-still fails (truncated) yields nothing.  No Python runs on the executors.
+more with Python's bare words rewritten; text that still fails (truncated)
+yields nothing.  No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -14,33 +14,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import as_col, trim_ws
-from storelens.functions.parsing import last_of_each_key
+from storelens.functions.parsing import bound, last_of_each_key, replace_unquoted
 
-ATTR_MAP_TYPE = "map<string,string>"
 # Text meaning "no attributes at all", compared in lower case after trimming.
 EMPTY_ATTRIBUTE_TEXTS = ("", "null", "none")
+# An object that is read after the text's own, to see that nothing else stands between them.
+END = "end of attributes"
+# Stands around a number while it is read as text, so that its digits stay as written.
+NUMBER_MARK = "\u2060"
+_NUMBER = r"(?<![\w.+-])(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])"
 
 
-def _rewrite_python_tokens(text: Column) -> Column:
-    """Turn Python literals in value position into JSON: ``u'x'`` -> ``'x'``, ``True`` -> ``true``."""
-    out = F.regexp_replace(text, r"""([{\[:,]\s*)u(['"])""", "$1$2")
+def _json_words(text: Column) -> Column:
+    """Python's bare words as JSON's: ``u'x'`` -> ``'x'``, ``True`` -> ``true``; quoted text stays."""
+    out = replace_unquoted(text, r"""\bu(?=['"])""", "")
     for word, json_word in (("True", "true"), ("False", "false"), ("None", "null")):
-        out = F.regexp_replace(out, rf"([\[:,]\s*){word}(?=\s*[,}}\]])", f"$1{json_word}")
+        out = replace_unquoted(out, rf"\b{word}\b", json_word)
     return out
 
 
 def parse_object(text: str | Column) -> Column:
-    """Raw ``map<string,string>`` of an object text; NULL when it is not an object.
+    """Raw ``map<string,string>`` of an object text; NULL when it is not one object and nothing else.
 
-    Values come back as Spark renders them: string contents, numbers as
-    written, ``true``/``false``, NULL for ``null``/``None``, and nested objects
-    or lists as compact JSON text.
+    Values are string contents, numbers as written, ``true``/``false``, NULL for
+    ``null``/``None``, and nested objects or lists as compact JSON text.
     """
     text = as_col(text)
-    first = F.from_json(text, ATTR_MAP_TYPE)
-    second = F.from_json(_rewrite_python_tokens(text), ATTR_MAP_TYPE)
-    # The reader stops at the object's end, so text after it has to be ruled out here.
-    return F.when(text.rlike(r"\}\s*\z"), last_of_each_key(F.coalesce(first, second)))
+    marked = F.when(text.rlike(r"[:\[,]\s*-?[0-9]"), replace_unquoted(text, _NUMBER, f'"{NUMBER_MARK}$2{NUMBER_MARK}"')).otherwise(text)
+
+    def read(text: Column) -> Column:
+        objects = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":""}}]')), "array<map<string,string>>", {"allowNonNumericNumbers": "false"})
+        return bound(objects, lambda o: F.when((F.size(o) == 2) & F.map_contains_key(o[1], END), o[0]))
+
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, f'^{NUMBER_MARK}|{NUMBER_MARK}$|"{NUMBER_MARK}|{NUMBER_MARK}"', "")
+
+    parsed = bound(marked, lambda t: F.coalesce(read(t), read(_json_words(t))))
+    return F.when(text.rlike(r"^\s*\{"), F.transform_values(last_of_each_key(parsed), lambda k, v: plain(v)))
 
 
 def normalize_value(v: str | Column) -> Column:

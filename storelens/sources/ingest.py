@@ -2,26 +2,24 @@
 
 Lines are parsed with ``from_json`` against an explicit field list, never by
 schema inference, so a malformed line cannot change the table's schema: it
-becomes a row of NULLs.  Fields whose JSON type varies between exports
-(``stars`` as number or text, counts as number or text) are read as text and
-converted with ``try_cast`` under explicit rules.
+becomes a row of NULLs.  All fields are read as text, with a mark that tells
+strings from other JSON values, and converted with ``try_cast`` under explicit
+rules, since some change their JSON type between exports.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from storelens.functions import parse_date_prefix
+from storelens.functions.parsing import bound
 from storelens.sources.sinks import publish
 
 LINE_COLUMN = "json_body"
 
-# Fields of a review line; counts are JSON integers, stars a number or numeric text.
-REVIEW_LINE_SCHEMA = (
-    "review_id string, user_id string, business_id string, stars string, "
-    "useful bigint, funny bigint, cool bigint, text string, date string"
-)
+# Fields of a review line, in export order.
 REVIEW_COLUMNS = (
     "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date",
 )
@@ -35,23 +33,35 @@ USER_COLUMNS = (
     "user_id", "name", "review_count", "yelping_since", "friends", "useful", "funny", "cool",
     "fans", "elite", "average_stars",
 ) + tuple(f"compliment_{k}" for k in COMPLIMENT_KINDS)
-USER_INTEGER_FIELDS = tuple(
-    c for c in USER_COLUMNS if c not in USER_STRING_FIELDS and c != "average_stars"
-)
-USER_LINE_SCHEMA = ", ".join(f"{c} string" for c in USER_COLUMNS)
-
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def _record(line: Column, schema: str) -> Column:
-    """The line's fields; NULL unless it is one JSON object in double quotes with nothing after it."""
-    return F.when(line.rlike(r"\}\s*\z"), F.from_json(line, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}))
+# Before every quoted text of a line while it is read, so that texts can be told from numbers, lists and objects.
+TEXT_MARK = "~"
+# A field of an object that is read after the line's own, to see that nothing else stands between them.
+END = "end of line"
+
 
+def _record(line: Column, fields: tuple[str, ...]) -> Column:
+    """The line's fields as text, strings with a mark before them; NULL unless the line is one JSON object in double quotes."""
+    marked = F.regexp_replace(line, r'(?s)"((?:[^"\\]++|\\.)*+)"', rf'"{TEXT_MARK}$1"')
+    schema = ArrayType(StructType([StructField(TEXT_MARK + f, StringType()) for f in (*fields, END)]))
+    records = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{TEXT_MARK}{END}":1}}]')), schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(line.rlike(r"^\s*\{"), bound(records, lambda r: F.when((F.size(r) == 2) & (r[1][TEXT_MARK + END] == "1"), r[0])))
 
-def _text(line: Column, record: Column, field: str) -> Column:
+
+def _text(record: Column, field: str) -> Column:
     """A field that the line writes as a JSON string; NULL if it has another type."""
-    return F.when(line.rlike(rf'(?<!\\)"{field}"\s*:\s*"'), record[field])
+    value = record[TEXT_MARK + field]
+    return F.when(value.startswith(TEXT_MARK), value.substr(F.lit(2), F.length(value)))
+
+
+def _number(record: Column, field: str, form: str, kind: str, text_too: bool) -> Column:
+    """A field that the line writes as a number of some ``form``, or with ``text_too`` as a text of that form."""
+    value = record[TEXT_MARK + field]
+    value = F.coalesce(_text(record, field), value) if text_too else value
+    return F.when(value.rlike(form), value.try_cast(kind))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,24 +76,16 @@ def parse_review_lines(lines: DataFrame, line_col: str = LINE_COLUMN, keep_line:
     number or numeric text; ``review_date`` is the date in the first ten
     characters of ``date``.  ``keep_line`` adds the raw line as ``_line``.
     """
-    line = F.col(line_col)
-    r = _record(line, REVIEW_LINE_SCHEMA)
-    date = _text(line, r, "date")
-    cols = [
-        _text(line, r, "review_id").alias("review_id"),
-        _text(line, r, "user_id").alias("user_id"),
-        _text(line, r, "business_id").alias("business_id"),
-        F.when(r["stars"].rlike(_DECIMAL_TEXT), r["stars"].try_cast("double")).alias("stars"),
-        r["useful"].alias("useful"),
-        r["funny"].alias("funny"),
-        r["cool"].alias("cool"),
-        F.translate(_text(line, r, "text"), "\r\n", "  ").alias("text"),
+    r, date = F.col("_record"), _text(F.col("_record"), "date")
+    return lines.select(F.col(line_col).alias("_line"), _record(F.col(line_col), REVIEW_COLUMNS).alias("_record")).select(
+        *(_text(r, c).alias(c) for c in ("review_id", "user_id", "business_id")),
+        _number(r, "stars", _DECIMAL_TEXT, "double", text_too=True).alias("stars"),
+        *(_number(r, c, _INTEGER_TEXT, "bigint", text_too=False).alias(c) for c in ("useful", "funny", "cool")),
+        F.translate(_text(r, "text"), "\r\n", "  ").alias("text"),
         date.alias("date"),
         parse_date_prefix(date).alias("review_date"),
-    ]
-    if keep_line:
-        cols.append(F.col(line_col).alias("_line"))
-    return lines.select(*cols)
+        *(["_line"] if keep_line else []),
+    )
 
 
 def parse_user_lines(lines: DataFrame, line_col: str = LINE_COLUMN, keep_line: bool = False) -> DataFrame:
@@ -92,21 +94,14 @@ def parse_user_lines(lines: DataFrame, line_col: str = LINE_COLUMN, keep_line: b
     Count fields take a JSON integer or text holding only an integer;
     ``average_stars`` takes a number or numeric text.
     """
-    line = F.col(line_col)
-    u = _record(line, USER_LINE_SCHEMA)
-    cols = []
-    for c in USER_COLUMNS:
-        v = u[c]
-        if c in USER_INTEGER_FIELDS:
-            v = F.when(v.rlike(_INTEGER_TEXT), v.try_cast("bigint"))
-        elif c == "average_stars":
-            v = F.when(v.rlike(_DECIMAL_TEXT), v.try_cast("double"))
-        else:
-            v = _text(line, u, c)
-        cols.append(v.alias(c))
-    if keep_line:
-        cols.append(F.col(line_col).alias("_line"))
-    return lines.select(*cols)
+    def typed(field: str) -> Column:
+        if field in USER_STRING_FIELDS:
+            return _text(F.col("_record"), field)
+        form, kind = (_DECIMAL_TEXT, "double") if field == "average_stars" else (_INTEGER_TEXT, "bigint")
+        return _number(F.col("_record"), field, form, kind, text_too=True)
+
+    return lines.select(F.col(line_col).alias("_line"), _record(F.col(line_col), USER_COLUMNS).alias("_record")).select(
+        *(typed(c).alias(c) for c in USER_COLUMNS), *(["_line"] if keep_line else []))
 
 
 def ingest_review_lines(lines: DataFrame, target: str) -> tuple[DataFrame, int]:

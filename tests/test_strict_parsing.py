@@ -26,6 +26,19 @@ def test_repeated_attribute_keeps_its_last_value_once(spark):
     assert sorted(map(tuple, attributes.business_attributes(df).collect())) == [("b", "Alcohol", "none"), ("b", "WiFi", "no")]
 
 
+@pytest.mark.parametrize(("text", "want"), [
+    ('{"a": 1.50, "b": -1e3, "c": 7}', {"a": "1.50", "b": "-1e3", "c": "7"}),
+    ('{"a": [1.50, "2.0"], "b": {"c": 1e3}}', {"a": '[1.50,"2.0"]', "b": '{"c":1e3}'}),
+    ("{'a': 'x: True, y', 'b': True, 'c': u'it'}", {"a": "x: True, y", "b": "true", "c": "it"}),
+    ("{'a': 'no, None, x', 'b': None}", {"a": "no, None, x", "b": None}),
+    ('{"a": "1, 2", "b": \'3, u\'}', {"a": "1, 2", "b": "3, u"}),
+    ('{"a":"1"} {"b":"2"}', None), ('{"a": "1"} x}', None), ('{"a": "1"}, {"b": "2"}', None), ('{"a": "1"}] x}', None), ('{"a": 01}', None), ('{"a": "1"', None), ("[1]", None),
+])
+def test_attribute_text_is_one_object_kept_as_written(spark, text, want):
+    df = spark.createDataFrame([("b", text)], "business_id string, attributes string")
+    assert {r["attribute"]: r["value"] for r in attributes.business_attributes(df).collect()} == (want or {})
+
+
 def test_repeated_price_counts_as_the_last(spark):
     price = '{"RestaurantsPriceRange2": "1", "RestaurantsPriceRange2": "3"}'
     rows = [("a", "A", 3.0, price, 10.0, 10.0, "Food"), ("b", "B", 4.0, price, 10.0, 10.01, "Food")]
@@ -39,9 +52,10 @@ def test_times_end_at_the_end_of_the_text(spark):
 
 
 def test_review_lines_are_strict(spark):
-    lines = ['{"review_id": "r1", "stars": "5.0", "date": "2020-01-01"}', "{'review_id': 'r2'}", '{"review_id": "r3"} x', '{"review_id": 7, "stars": "NaN"}']
+    lines = ['{"review_id": "r1", "stars": "5.0", "date": "2020-01-01"}', "{'review_id': 'r2'}", '{"review_id": "r3"} x', '{"review_id": 7, "stars": "NaN"}',
+             '{"review_id": "a"} {"review_id": "b"}', '{"x": {"review_id": "n"}, "review_id": 7, "stars": 4}', '{"review_id": "~\\"é\\u00e9", "stars": 1e0}', '{"review_id": ["a"]}', '{"review_id": "a"}] }']
     got = parse_review_lines(spark.createDataFrame([(x,) for x in lines], "json_body string")).select("review_id", "stars").collect()
-    assert [tuple(r) for r in got] == [("r1", 5.0), (None, None), (None, None), (None, None)]
+    assert [tuple(r) for r in got] == [("r1", 5.0), *[(None, None)] * 4, (None, 4.0), ('~"éé', 1.0), *[(None, None)] * 2]
 
 
 def test_stream_reads_folders_and_keeps_the_latest_row(spark, tmp_path):
