@@ -32,14 +32,15 @@ def reviewer_retention(review: DataFrame) -> DataFrame:
     return grid.join(counts, ["cohort", "year"], "left").select("cohort", "year", "cohort_size", n.alias("active_reviewers"), (n / F.col("cohort_size")).alias("retention"))
 
 
-def recompute_business_ratings(business: DataFrame, review: DataFrame) -> DataFrame:
-    """Each business's stored rating and number of reviews beside those of its current reviews.
-
-    A review id counts once, by the row with the latest valid date, then the most stars, then the greatest business id.
-    """
+def current_reviews(review: DataFrame) -> DataFrame:
+    """``t, stars, business_id`` of each review id's current row: that with the latest valid date, then the most stars, then the greatest business id."""
     rank = F.struct(parse_time("date").alias("t"), "stars", "business_id")
-    current = review.groupBy("review_id").agg(F.max(rank).alias("r"))
-    actual = current.groupBy(F.col("r.business_id").alias("business_id")).agg(F.avg("r.stars").alias("actual_stars"), F.count("*").alias("n"))
+    return review.groupBy("review_id").agg(F.max(rank).alias("r")).select("r.*")
+
+
+def recompute_business_ratings(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Each business's stored rating and number of reviews beside those of its current reviews."""
+    actual = current_reviews(review).groupBy("business_id").agg(F.avg("stars").alias("actual_stars"), F.count("*").alias("n"))
     return business.join(actual, "business_id", "left").select(
         "business_id", F.col("stars").alias("stored_stars"), "actual_stars", F.col("review_count").alias("stored_reviews"),
         F.coalesce("n", F.lit(0).cast("long")).alias("actual_reviews"))

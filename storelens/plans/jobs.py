@@ -19,15 +19,20 @@ from storelens.operators import activity as AC
 from storelens.operators import attributes as A
 from storelens.operators import audit as AU
 from storelens.operators import business as B
+from storelens.operators import category_sets as CS
 from storelens.operators import checkins as C
 from storelens.operators import competitors as CP
+from storelens.operators import duplicates as D
 from storelens.operators import geo as G
 from storelens.operators import hours as H
 from storelens.operators import influence as IN
 from storelens.operators import keywords as K
 from storelens.operators import merge as M
 from storelens.operators import profiles as P
+from storelens.operators import rating_model as RM
+from storelens.operators import rating_periods as PE
 from storelens.operators import recommend as RC
+from storelens.operators import reviewer_sketches as RS
 from storelens.operators import reviews as R
 from storelens.operators import star_prediction as SP
 from storelens.operators import text as T
@@ -38,6 +43,7 @@ from storelens.session import published_dir, work_dir
 from storelens.sources import ingest as I
 from storelens.sources.sinks import export_json, latest_paths
 from storelens.sources.tables import Tables, table_path
+from storelens.streaming import business_checkins as SC
 from storelens.streaming import review_feed as S
 
 
@@ -303,3 +309,29 @@ def influential_users(spark, folder): return IN.influential_users(_t(spark, fold
 def business_keywords(spark, folder):
     t = _t(spark, folder)
     return K.business_keywords(t.business, t.review)
+
+
+# --- recommendations, periods, duplicates and combinations
+def recommend_businesses(spark, folder):
+    t = _t(spark, folder)
+    return RM.recommend_businesses(t.review, t.business, t.users, work_dir(spark, "rating_model"))
+
+
+def rating_periods(spark, folder): return PE.rating_periods(_t(spark, folder).review)
+def duplicate_businesses(spark, folder): return D.duplicate_businesses(_t(spark, folder).business)
+def category_combinations(spark, folder): return CS.category_combinations(_t(spark, folder).business)
+
+
+def update_yearly_reviewers(spark, folder):
+    """Store the yearly reviewers of the folder's reviews, then add its export to them."""
+    t, target = _t(spark, folder), work_dir(spark, "yearly_reviewers")
+    RS.store_yearly_reviewers(t.review, target)
+    return RS.add_export(spark, t.review_feed, target)
+
+
+def stream_business_checkins(spark, folder):
+    """Count the folder's check-ins as a stream until all are counted, then read the counts."""
+    base = work_dir(spark, "checkin_stream")
+    source = table_path(folder, "checkin").removesuffix("t") + "[t]"  # as a pattern, it may be one file or a folder of them
+    SC.start_checkin_stream(spark, source, f"{base}/counts", f"{base}/checkpoint", f"{base}/quarantine", available_now=True).awaitTermination()
+    return SC.checkins_so_far(spark, f"{base}/counts")
