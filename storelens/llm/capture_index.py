@@ -15,6 +15,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -30,9 +31,17 @@ LEAST_BYTES = 0
 CAPTURE = "key string, page_id long, file string, at long, size long"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store; without one it is on the cluster's default store, as for Spark's own readers."""
+    jvm = spark._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    return found if "://" in found else found.replace(":", "://", 1)
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The store of a path: local, HDFS or an object store."""
-    return fs.FileSystem.from_uri(path if ":" in path else f"file://{path}")
+    """The store of a full path: local, HDFS or an object store."""
+    return fs.FileSystem.from_uri(path)
 
 
 def url_key(url: str | None) -> str:
@@ -46,10 +55,10 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + (f":{port}" if port else "") + ")" + (parts.path or "/") + query
 
 
-def _record(page_id: int | None, url: str | None, digest: str, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, date: str, digest: str, payload: bytes, refers_to: int | None) -> bytes:
     kind = "response" if refers_to is None else "revisit"
     # Line breaks in a URL would end its header line.
-    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Target-URI", " ".join((url or "").split())),
+    head = [("WARC-Type", kind), ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", date), ("WARC-Target-URI", " ".join((url or "").split())),
             ("WARC-Payload-Digest", f"sha1:{digest}"), ("X-Payload-Length", len(payload))]
     if refers_to is not None:
         head += [("WARC-Refers-To", f"<urn:page:{refers_to}>"), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
@@ -58,13 +67,16 @@ def _record(page_id: int | None, url: str | None, digest: str, payload: bytes, r
     return gzip.compress("\r\n".join(lines).encode() + payload + b"\r\n\r\n", 5, mtime=0)
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES, date: str | None = None) -> DataFrame:
     """Writes every row of ``pages`` (``page_id, url, html``) as a record under ``folder``; the captures (:data:`CAPTURE`).
 
     Of equal payloads, the one with the smallest ``page_id`` is stored and the
-    others refer to it.  A null page counts as empty.  Each task writes a file
-    with a new name, so what a failed attempt leaves behind is never listed.
+    others refer to it.  A null page counts as empty.  ``date`` is when the pages
+    were captured, as ``2024-05-01T12:00:00Z``; else it is now.  Each task writes a
+    file with a new name, so what a failed attempt leaves behind is never listed.
     """
+    folder = full_path(pages.sparkSession, folder)
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     first = rows.filter(F.length("payload") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -77,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
         for rows in text_batches(batches, "page_id", "url", "payload", "digest", "refers_to"):
             found = []
             for page_id, url, body, digest, refers_to in zip(*rows, strict=True):
-                record = _record(page_id, url, base64.b32encode(bytes.fromhex(digest)).decode(), body, refers_to)
+                record = _record(page_id, url, date, base64.b32encode(bytes.fromhex(digest)).decode(), body, refers_to)
                 out = out or store.open_output_stream(f"{base}/{name}", compression=None)
                 out.write(record)
                 found.append((url_key(url), page_id, name, at, len(record)))
@@ -98,6 +110,8 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str]]:
     Captures of one URL sort by ``page_id``, so a URL captured very often still
     spreads over files.
     """
+    folder = full_path(captures.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open(folder)
         store.create_dir(base, recursive=True)
@@ -131,6 +145,7 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str]]:
 
 def find_captures(wanted: DataFrame, folder: str, files: list) -> DataFrame:
     """The captures of the pages in ``wanted`` (``page_id, url``), by way of the index; pages without one give no row."""
+    folder = full_path(wanted.sparkSession, folder)
     firsts = [first for first, _ in files]
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +189,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
     A revisit has no ``payload`` of its own; its digest and length are those of the full one.
     """
+    folder = full_path(captures.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _open(folder)
         now, source = None, None

@@ -156,12 +156,44 @@ def cluster(blocks: DataFrame, frequent: list[bytes], rounds: int) -> tuple[np.n
     return classes, gain
 
 
+def _letter_pairs(listed: list[bytes]) -> np.ndarray:
+    """Each word's bytes after one another, as ``before * 256 + byte``; a blank stands before and after a word."""
+    letters = np.frombuffer(b" ".join([b"", *listed, b""]), np.uint8).astype(np.int64)
+    return letters[:-1] * 256 + letters[1:]
+
+
+def spelling_model(blocks: DataFrame) -> np.ndarray:
+    """log10 probability of each byte after each other one in words of the text to learn from, each counted once a block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for rows in text_batches(batches, "words", "counts"):
+            for listed, counts in zip(*rows, strict=True):
+                if some := [w for w, n in zip(listed, counts, strict=True) if n and w]:
+                    total += np.bincount(_letter_pairs(some), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    total = np.full(1 << 16, 0.01)
+    for pair, n in blocks.select("words", "counts").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():  # pairs of bytes
+        total[pair] += n
+    total = total.reshape(256, 256)
+    return np.log10(total / total.sum(axis=1, keepdims=True)).ravel()
+
+
+def spelled(listed: list[bytes], letters: np.ndarray) -> np.ndarray:
+    """log10 probability of each word's spelling; those of all spellings add up to one."""
+    if not listed:
+        return np.zeros(0)
+    size = np.array([len(w) + 1 for w in listed])
+    return np.add.reduceat(letters[_letter_pairs(listed)], np.cumsum(size) - size)
+
+
 def word_votes(blocks: DataFrame, frequent: list[bytes], classes: np.ndarray, gain: np.ndarray) -> DataFrame:
-    """Each block's words with their counts and the class that gains most from the places where they stand there."""
-    model = blocks.sparkSession.sparkContext.broadcast((frequent, classes, gain.astype(np.float32)))
+    """Each block's words with their counts, the class that gains most from the places where they stand there, and the ``spelling`` of those that may be unknown."""
+    model = blocks.sparkSession.sparkContext.broadcast((frequent, classes, gain.astype(np.float32), spelling_model(blocks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, own, table = model.value
+        names, own, table, letters = model.value
         place = {w: i for i, w in enumerate(names)}
         left, right = np.ascontiguousarray(table[:, 0].T), np.ascontiguousarray(table[:, 1].T)
         for rows in text_batches(batches, "block", "learn", "sizes", "tokens", "words", "counts"):
@@ -178,11 +210,14 @@ def word_votes(blocks: DataFrame, frequent: list[bytes], classes: np.ndarray, ga
                         word, first = np.unique(tokens[few], return_index=True)
                         vote[word] = np.argmax(np.add.reduceat(left[before[few]] + right[after[few]], first)[:, 1:], axis=1) + 1
                 vote = np.where(vote == POOL, 1, vote)
-                columns = [np.full(len(listed), block), np.arange(len(listed), dtype=np.int32), pa.array(listed, pa.binary()), np.array(counts), vote.astype(np.int8)]
+                spelling, new = np.zeros(len(listed), np.float32), np.flatnonzero(np.array(counts) == 0)
+                new = new[new > 0]  # the end of a text is never unknown
+                spelling[new] = spelled([listed[i] for i in new], letters)
+                columns = [np.full(len(listed), block), np.arange(len(listed), dtype=np.int32), pa.array(listed, pa.binary()), np.array(counts), vote.astype(np.int8), spelling]
                 for i in range(0, len(listed), 50_000):
-                    yield pa.record_batch([pa.array(c[i : i + 50_000]) for c in columns], ["block", "local", "word", "n", "class"])
+                    yield pa.record_batch([pa.array(c[i : i + 50_000]) for c in columns], ["block", "local", "word", "n", "class", "spelling"])
 
-    return blocks.select("block", "learn", "sizes", "tokens", "words", "counts").mapInArrow(run, "block long, local int, word binary, n long, class byte")
+    return blocks.select("block", "learn", "sizes", "tokens", "words", "counts").mapInArrow(run, "block long, local int, word binary, n long, class byte, spelling float")
 
 
 def annotate(blocks: DataFrame, votes: DataFrame) -> DataFrame:
@@ -190,28 +225,30 @@ def annotate(blocks: DataFrame, votes: DataFrame) -> DataFrame:
     word, kind = Window.partitionBy("word"), Window.partitionBy("word", "class")
     # Dealt out by word, the votes serve both windows; otherwise each would shuffle them.
     summed = votes.repartition("word").withColumn("votes", F.sum("n").over(kind)).select(
-        "block", "local", F.sum("n").over(word).alias("total"), F.max(F.struct("votes", "class")).over(word)["class"].alias("class"),
+        "block", "local", "spelling", F.sum("n").over(word).alias("total"), F.max(F.struct("votes", "class")).over(word)["class"].alias("class"),
         (F.row_number().over(word.orderBy("class")) == 1).alias("first"))
 
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
         local = right.column("local").to_numpy()
         total, own = np.zeros(len(local), np.int64), np.zeros(len(local), np.uint8)
         total[local], own[local] = right.column("total").to_numpy(), right.column("class").to_numpy()
+        spelling = np.zeros(len(local), np.float32)
+        spelling[local] = right.column("spelling").to_numpy()
         new = int((right.column("first").to_numpy() & (right.column("total").to_numpy() > 0)).sum())
         tokens = unpack_ints(left.column("tokens")[0].as_py())
-        columns = [left.column("ids"), left.column("learn"), left.column("sizes"), pa.array([pack_ints(np.minimum(total, 2**32 - 1))]), pa.array([own.tobytes()]),
-                   pa.array([pack_ints(tokens)]), pa.array([new])]
-        return pa.table(columns, ["ids", "learn", "sizes", "totals", "classes", "tokens", "new_words"])
+        columns = [left.column("ids"), left.column("learn"), left.column("sizes"), pa.array([pack_ints(total.view("<u4"))]), pa.array([own.tobytes()]),
+                   pa.array([spelling.tobytes()]), pa.array([pack_ints(tokens)]), pa.array([new])]
+        return pa.table(columns, ["ids", "learn", "sizes", "totals", "classes", "spelling", "tokens", "new_words"])
 
     return blocks.select("block", "ids", "learn", "sizes", "tokens").groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(
-        joined, "ids array<long>, learn array<boolean>, sizes array<long>, totals binary, classes binary, tokens binary, new_words long")
+        joined, "ids array<long>, learn array<boolean>, sizes array<long>, totals binary, classes binary, spelling binary, tokens binary, new_words long")
 
 
 def _tokens(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count, class and context of each token; the context is the class before, or one more class after a word seen once or never."""
     sizes, totals, classes, tokens = row
     tokens = unpack_ints(tokens)
-    total, own = unpack_ints(totals)[tokens].astype(np.int64), np.frombuffer(classes, np.uint8)[tokens].astype(np.int64)
+    total, own = unpack_ints(totals).view("<i8")[tokens], np.frombuffer(classes, np.uint8)[tokens].astype(np.int64)
     before, _ = _around(np.where(total > 1, own, CLASSES), sizes)
     return total, own, before
 
@@ -228,7 +265,7 @@ def class_bigrams(annotated: DataFrame) -> np.ndarray:
                 out += np.bincount((before * (CLASSES + 1) + CLASSES)[use & (total == 1)], minlength=len(out))
         yield pa.record_batch([pa.array(np.arange(len(out))), pa.array(out)], ["cell", "n"])
 
-    cells = annotated.drop("ids", "new_words").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    cells = annotated.drop("ids", "spelling", "new_words").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
     out = np.zeros((CLASSES + 1) ** 2)
     for cell, n in cells:  # one for each pair of classes
         out[cell] = n
@@ -256,7 +293,8 @@ def score_documents(docs: DataFrame, learn: Column, rounds: int = 5) -> DataFram
     Texts are read with A-Z as a-z and end in one token more.  Counts and classes
     come from all rows where ``learn`` holds.  ``score`` is the log10 probability
     of the text in the class model, ``base_score`` that with add-one word
-    frequencies.  Both spread their mass over the known words and one unknown.
+    frequencies.  In the first, unknown words share their mass by how likely their
+    spelling is; in the second they are one outcome.
     A null text counts as empty and scores its end alone.  If no row is to be
     learned from, every word is unknown.  Repeated rows count as often as they
     occur; other columns are ignored.
@@ -270,11 +308,12 @@ def score_documents(docs: DataFrame, learn: Column, rounds: int = 5) -> DataFram
     outcomes = n + (annotated.agg(F.sum("new_words")).first()[0] or 0) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_batches(batches, "ids", "sizes", "totals", "classes", "tokens"):
-            for ids, *row in zip(*rows, strict=True):
+        for rows in text_batches(batches, "ids", "spelling", "sizes", "totals", "classes", "tokens"):
+            for ids, spelling, *row in zip(*rows, strict=True):
                 total, own, before = _tokens(row)
+                spelling = np.frombuffer(spelling, np.float32)[unpack_ints(row[-1])]
                 starts = np.cumsum(row[0]) - row[0]
-                score = np.where(total > 0, by_class[before, own] + np.log10(np.maximum(total, 1)), unknown[before])
+                score = np.where(total > 0, by_class[before, own] + np.log10(np.maximum(total, 1)), unknown[before] + spelling)
                 columns = [np.array(row[0]), np.add.reduceat((total > 0).astype(np.int64), starts), np.full(len(ids), n),
                            np.add.reduceat(np.log10((total + 1) / outcomes), starts), np.add.reduceat(score, starts)]
                 yield pa.record_batch([pa.array(ids, pa.int64()), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

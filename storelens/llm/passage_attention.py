@@ -49,7 +49,8 @@ def encode_passages(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
     triple = (raw[:-2] * 961 + raw[1:-1] * 31 + raw[2:]) & 4095
     seen = np.zeros(len(counts) * 4096, bool)
-    seen[passage[: len(triple)] * 4096 + triple] = True
+    inside = within[2:] > 1  # a sequence that ends in the next text is none
+    seen[passage[: len(triple)][inside] * 4096 + triple[inside]] = True
     fresh = seen.reshape(-1, 4096).sum(axis=1, dtype=np.float32)[:, None] / total
     return np.hstack([np.sqrt(counts / total), fresh]), passages
 
@@ -100,11 +101,12 @@ class AttentionModel:
         return self.forward(*encode_passages(texts))["p"][:, 0].astype(float) if texts else np.zeros(0)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Broadcast:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, sample_passages: int = 100) -> Broadcast:
     """The model of the ``sample_rows`` labelled documents of lowest hash, sent to the executors.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; others are ignored).
-    Passages are encoded in Spark tasks.  With no labelled row the model is
+    Passages are encoded in Spark tasks; of a document with more than
+    ``sample_passages``, as many are taken from all over it.  With no labelled row the model is
     untrained and scores near a half.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
@@ -114,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) ->
         for texts, quality in text_batches(batches, "text", "quality"):
             for part in pieces(texts, CHUNK_BYTES):
                 x, passages = encode_passages(texts[part])
-                vectors = [v.astype("<f4").tobytes() for v in np.split(x, np.cumsum(passages)[:-1])]
+                vectors = [v[np.linspace(0, len(v) - 1, min(len(v), sample_passages)).astype(int)].astype("<f4").tobytes() for v in np.split(x, np.cumsum(passages)[:-1])]
                 yield pa.record_batch([pa.array(vectors, pa.binary()), pa.array(quality[part], pa.int32())], ["x", "quality"])
 
     rows = docs.join(F.broadcast(few), "doc_id").select("doc_id", F.col("text").cast("binary"), F.col("quality").cast("int"))

@@ -26,6 +26,8 @@ SPACE = "▁"
 CHUNK_BYTES = 1 << 20
 # Lattice places that a worker remembers.
 REMEMBERED = 2_000_000
+# A share takes so many bits, the same at every place, so that a text is cut alike wherever its units are remembered.
+SHARE_BITS = 36
 
 _UNITS = re.compile(r" *[^ \n]+|\n| +")
 
@@ -37,6 +39,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def drawn_share(place: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """A place with a random share in its low bits; it is below the place's last edge, whatever ``state`` is."""
+    return (place << SHARE_BITS) + (state >> np.uint64(64 - SHARE_BITS)).astype(np.int64)
+
+
 class PieceLattice:
     """Pieces of a model with their weights, and the filtered lattices of the words seen so far."""
 
@@ -72,8 +79,8 @@ class PieceLattice:
 
     def forget(self) -> None:
         self.ends: dict[str, int] = {}
-        # The next free place; for each edge into a place: the place's number plus the share of its ways so far, the piece, the place it comes from.
-        self.free, self.upto, self.piece, self.back = 1, array("d"), array("i"), array("q")
+        # The next free place; for each edge into a place: the place's number and in the low bits the share of its ways so far, the piece, the place it comes from.
+        self.free, self.upto, self.piece, self.back = 1, array("q"), array("i"), array("q")
 
     def _edges(self, data: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First byte, last byte and piece of everything that fits; ``until`` is where each byte's unit ends."""
@@ -120,7 +127,7 @@ class PieceLattice:
             upto[np.r_[first[1:], b - a] - 1] = 1
             share[a:b] = np.minimum(upto, 1)
         order = np.argsort(end, kind="stable")
-        self.upto.frombytes((self.free + end + share)[order].tobytes())
+        self.upto.frombytes((((self.free + end) << SHARE_BITS) + np.rint(share * 2.0**SHARE_BITS).astype(np.int64))[order].tobytes())
         self.piece.frombytes(piece[order].astype(np.int32).tobytes())
         self.back.frombytes(np.where(start > origin[start], self.free + start - 1, 0)[order].tobytes())
         self.ends.update(zip(units, (self.free + last - 1).tolist(), strict=True))
@@ -137,7 +144,7 @@ class PieceLattice:
         units, ends = [_UNITS.findall(" " + t) if t else [] for t in texts], self.ends
         if new := list({u for us in units for u in us if u not in ends}):
             self.filter(new)
-        upto, piece, back = np.frombuffer(self.upto), np.frombuffer(self.piece, np.int32), np.frombuffer(self.back, np.int64)
+        upto, piece, back = np.frombuffer(self.upto, np.int64), np.frombuffer(self.piece, np.int32), np.frombuffer(self.back, np.int64)
         n_units = np.array([len(u) for u in units], np.int64)
         place = np.fromiter((ends[u] for us in units for u in us), np.int64, int(n_units.sum()))
         row = np.array([xxhash.xxh64_intdigest(str(k), seed) for k in keys], np.uint64)
@@ -146,7 +153,7 @@ class PieceLattice:
         drawn, length, at = [], np.zeros(len(place), np.int64), np.arange(len(place))
         while len(at):
             state = _mixed(state + np.uint64(0x9E3779B97F4A7C15))
-            edge = np.searchsorted(upto, place + (state >> np.uint64(11)) * 2.0**-53, side="right")
+            edge = np.searchsorted(upto, drawn_share(place, state), side="right")
             drawn.append((at, piece[edge]))
             length[at] += 1
             place = back[edge]

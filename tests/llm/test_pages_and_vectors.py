@@ -1,6 +1,7 @@
 """Archived pages and nearest vectors against plain versions, on small invented rows."""
 
 import base64
+import gzip
 import hashlib
 
 import numpy as np
@@ -22,6 +23,14 @@ def test_archive_round_trip(spark, tmp_path):
     assert capture_index.archive_and_read(spark, df.limit(0), f"{tmp_path}/none").count() == 0
 
 
+def test_records_are_dated_and_paths_are_full(spark, tmp_path):
+    assert capture_index.full_path(spark, str(tmp_path)) == f"file://{tmp_path}" == capture_index.full_path(spark, f"file://{tmp_path}")
+    page = spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string")
+    capture_index.write_archives(page, str(tmp_path), date="2024-05-01T12:00:00Z")
+    (name,) = tmp_path.glob("*.warc.gz")
+    assert b"\r\nWARC-Date: 2024-05-01T12:00:00Z\r\n" in gzip.decompress(name.read_bytes())
+
+
 def test_url_keys_sort_by_site():
     assert capture_index.url_key("https://www.a.example:8080/p?q") == "example,a,www:8080)/p?q"
     assert capture_index.url_key("http://[bad") == "http://[bad"

@@ -221,6 +221,44 @@ def test_pieces_round_trip(docs, empty):
     assert piece_sampling.sample_pieces(empty, path).count() == 0
 
 
+def test_sampled_pieces_have_their_shares():
+    """All segmentations of short words, with the product of their pieces' weights, against 20,000 samples."""
+    lattice = piece_sampling.PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), 0.5)
+    pieces = {b: i for i, b in enumerate(lattice.bytes) if i not in set(lattice.byte_piece)}
+
+    def ways(rest):
+        if not rest:
+            return {(): 0.0}
+        return {(pieces[rest[:k]], *w): lattice.weight[pieces[rest[:k]]] + x for k in range(1, len(rest) + 1) if rest[:k] in pieces for w, x in ways(rest[k:]).items()}
+
+    for word in ("the", "over"):
+        want = {w: np.exp(x) for w, x in ways(f" {word}".encode()).items()}
+        got = collections.Counter(tuple(x.tolist()) for x in lattice.sample(range(20_000), [word] * 20_000, 1))
+        assert set(got) <= set(want)
+        assert all(abs(got[w] / 20_000 - x / sum(want.values())) < 0.02 for w, x in want.items())
+
+
+def test_the_last_share_stays_at_its_place():
+    place = np.array([1, 5, 2_000_000])
+    top = piece_sampling.drawn_share(place, np.full(3, 2**64 - 1, np.uint64))
+    assert (top < (place + 1) << piece_sampling.SHARE_BITS).all() and (top >= place << piece_sampling.SHARE_BITS).all()
+
+
+def test_random_letters_are_less_likely_than_text(spark):
+    noise = [" ".join("".join(R.choices("qxzjkvbwy", k=7)) for _ in range(60)) for _ in range(20)]
+    rows = [*enumerate(prose(60) for _ in range(200)), *((1000 + i, t) for i, t in enumerate(noise))]
+    got = class_ngrams.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 150).collect()
+    each = {r["doc_id"]: r["score"] / r["n_tokens"] for r in got}
+    assert max(each[1000 + i] for i in range(20)) < min(each[i] for i in range(150, 200)) - 1
+
+
+def test_spellings_add_up():
+    letters = np.log10(np.random.default_rng(1).dirichlet(np.ones(256), 256)).ravel()
+    p = 10.0 ** letters.reshape(256, 256)
+    one = 10 ** class_ngrams.spelled([bytes([b]) for b in range(256) if b != 32], letters)
+    assert one.sum() == pytest.approx(sum(p[32, b] * p[b, 32] for b in range(256) if b != 32))
+
+
 def test_class_bigrams(docs, empty):
     got = {r["doc_id"]: r for r in class_ngrams.score_documents(docs, F.col("doc_id") % 3 > 0).collect()}
     counts = collections.Counter(w for i, t in [*enumerate(TEXTS), (20, TEXTS[20])] if i % 3 for w in [*split((t or "").lower()), b""])
@@ -247,5 +285,9 @@ def test_quality(spark, empty):
     docs = spark.createDataFrame([*rows, (900, None, None, None, None)], SCHEMA)
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
     got = {r["doc_id"]: r["score"] for r in passage_attention.score_quality(docs, passage_attention.fit_quality(docs, labels)).collect()}
+    model = passage_attention.AttentionModel()
+    texts = [r[1].encode() for r in rows[:50]] + [b"", b"a", b"ab"]
+    turned = model.score(texts[::-1])[::-1]
+    assert np.allclose(model.score(texts), turned, atol=1e-6) and np.allclose(turned, [model.score([t])[0] for t in texts], atol=1e-6)
     assert np.mean([(got[i] > 0.5) == (i % 2 == 0) for i in range(100, 200)]) > 0.95 and 0 <= got[900] <= 1
     assert passage_attention.score_quality(empty, passage_attention.fit_quality(docs, labels.limit(0))).count() == 0
