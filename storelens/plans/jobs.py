@@ -22,6 +22,7 @@ from storelens.operators import business as B
 from storelens.operators import category_sets as CS
 from storelens.operators import checkins as C
 from storelens.operators import competitors as CP
+from storelens.operators import districts as DI
 from storelens.operators import duplicates as D
 from storelens.operators import geo as G
 from storelens.operators import hours as H
@@ -36,6 +37,7 @@ from storelens.operators import reviewer_sketches as RS
 from storelens.operators import reviews as R
 from storelens.operators import star_prediction as SP
 from storelens.operators import text as T
+from storelens.operators import themes as TH
 from storelens.operators import typed as TY
 from storelens.operators import users as U
 from storelens.plans import reports as RP
@@ -335,3 +337,8 @@ def stream_business_checkins(spark, folder):
     source = table_path(folder, "checkin").removesuffix("t") + "[t]"  # as a pattern, it may be one file or a folder of them
     SC.start_checkin_stream(spark, source, f"{base}/counts", f"{base}/checkpoint", f"{base}/quarantine", available_now=True).awaitTermination()
     return SC.checkins_so_far(spark, f"{base}/counts")
+
+
+# --- districts and themes
+def business_districts(spark, folder): return DI.business_districts(_t(spark, folder).business, work_dir(spark, "districts"))
+def review_themes(spark, folder): return TH.review_themes(_t(spark, folder).review, work_dir(spark, "themes"))
