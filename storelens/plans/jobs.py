@@ -21,6 +21,7 @@ from storelens.operators import audit as AU
 from storelens.operators import business as B
 from storelens.operators import category_sets as CS
 from storelens.operators import checkins as C
+from storelens.operators import communities as CM
 from storelens.operators import competitors as CP
 from storelens.operators import districts as DI
 from storelens.operators import duplicates as D
@@ -339,6 +340,7 @@ def stream_business_checkins(spark, folder):
     return SC.checkins_so_far(spark, f"{base}/counts")
 
 
-# --- districts and themes
+# --- communities, districts and themes
+def friend_communities(spark, folder): return CM.friend_communities(_t(spark, folder).users, work_dir(spark, "communities"))
 def business_districts(spark, folder): return DI.business_districts(_t(spark, folder).business, work_dir(spark, "districts"))
 def review_themes(spark, folder): return TH.review_themes(_t(spark, folder).review, work_dir(spark, "themes"))
