@@ -50,16 +50,20 @@ def _prepared(business: DataFrame) -> DataFrame:
 
 
 def _in_blocks(c: DataFrame, t: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with ``i, j``: rows of one cell and category are cut into blocks, and each pair of blocks is a join key."""
+    """Both sides with ``i, j``: rows of one cell and category are cut into blocks, and each pair of blocks is a join key.
+
+    Spark guesses the size of exploded rows from the table they come from, far too low, and would broadcast them;
+    the ``merge`` hints keep them off the driver.
+    """
     key = ["clat", "clon", "cat"]
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
 
-    cut = blocks(c, "c_blocks").join(blocks(t, "t_blocks"), key)
+    cut = blocks(c, "c_blocks").join(blocks(t, "t_blocks").hint("merge"), key)
 
     def dealt(side: DataFrame, row_id: str, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
-        return side.join(cut, key).withColumn(own, F.pmod(F.xxhash64(row_id), own_blocks).cast("int")).withColumn(
+        return side.join(cut.hint("merge"), key).withColumn(own, F.pmod(F.xxhash64(row_id), own_blocks).cast("int")).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1))).drop("c_blocks", "t_blocks")
 
     return dealt(c, "business_id", "i", "c_blocks", "j", "t_blocks"), dealt(t, "t_id", "j", "t_blocks", "i", "c_blocks")
@@ -128,7 +132,7 @@ def competitor_pairs(
         & (F.col("cat") == F.array_min(shared))
         & (dist <= max_km)
     )
-    return t.join(c, cond, "inner").select(
+    return t.join(c.hint("merge"), cond, "inner").select(
         F.col("t_id").alias("target_id"),
         "business_id", "name", "stars", "attributes", dist.alias("distance_km"),
         F.array_sort(shared).alias("common_categories"),

@@ -91,6 +91,11 @@ def test_grid_join_equals_plain_predicate(spark, rows):
 SCHEMA = "business_id string, name string, stars double, attributes string, latitude double, longitude double, categories string"
 
 
+def test_exploded_rows_are_not_broadcast(spark):
+    df = spark.createDataFrame([("b", "n", 3.0, None, 10.0, 10.0, "A")], SCHEMA)
+    assert "Broadcast" not in CP.find_competitors(df)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_dense_cell_is_joined_in_blocks(spark):
     df = spark.createDataFrame([(f"b{i}", "n", 3.0, None, 10.0, 10.0, "A") for i in range(60)], SCHEMA)
     pairs = CP.competitor_pairs(df, block=7).select("target_id", "business_id").collect()
