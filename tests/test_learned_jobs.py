@@ -9,8 +9,10 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,23 @@ def test_recommendations(spark, tmp_path):
     assert rating_model.recommend_businesses(review.limit(0), business, users, str(tmp_path / "c")).count() == 0
 
 
+def test_scoring_holds_one_pair_of_blocks_at_a_time():
+    side = [{"offset": 0.1, "vector": [float(i), 1.0], "rated": 0} for i in range(300)]
+    row = {"users": [{"user": i, **r} for i, r in enumerate(side)], "items": [{"item": i, **r} for i, r in enumerate(side)]}
+
+    def peak(pairs):
+        batch = pa.RecordBatch.from_pylist([row] * pairs)
+        tracemalloc.start()
+        made = sum(b.num_rows for b in rating_model._scorer(2)(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert made == 600 * pairs
+        return most
+
+    peak(1)
+    assert peak(20) < 3 * peak(1)
+
+
 def test_planted_duplicates(spark):
     """A twentieth of the businesses is listed again, each with one change."""
     rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "business.parquet")).select("business_id", "name", "address", "latitude", "longitude").collect()
