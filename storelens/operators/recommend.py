@@ -95,29 +95,52 @@ def friend_edges(users: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_wide_ids(wide: DataFrame, edges: DataFrame, n: int) -> DataFrame:
+    """``u, v, mutual_friends``: per user at least the ``n`` best non-friends by the widely listed ids they share.
+
+    ``wide`` has ``user_id`` and the widely listed ids in ``ids``.  Users with the same ``ids`` form a
+    class and rank all others alike, but for themselves and their own friends.  So a class
+    keeps one ranking, and a user reads as many rows more than ``n`` as could be left out for them.
+    """
+    need = edges.groupBy("user_id").agg((F.count(F.lit(1)) + n + 1).alias("need"))
+    people = wide.join(need, "user_id")
+    depth = people.groupBy("ids").agg(F.max("need").alias("depth"))
+    listed = depth.select("ids", "depth", F.explode("ids").alias("f"))
+    shared = listed.join(listed.select(F.col("ids").alias("other"), "f"), "f").groupBy("ids", "other").agg(
+        F.count(F.lit(1)).alias("mutual_friends"), F.first("depth").alias("depth"))
+    place = F.row_number().over(Window.partitionBy("ids").orderBy("user_id"))
+    members = wide.select(F.col("ids").alias("other"), F.col("user_id").alias("v"), place.alias("place"))
+    rank = F.row_number().over(Window.partitionBy("ids").orderBy(F.desc("mutual_friends"), "v"))
+    ranking = shared.join(members, "other").filter("place <= depth").withColumn("rank", rank).filter("rank <= depth")
+    reads = people.select("user_id", "ids", F.explode(F.sequence(F.lit(1), F.col("need").cast("int"))).alias("rank"))
+    return reads.join(ranking.select("ids", "v", "mutual_friends", "rank"), ["ids", "rank"]).select(
+        F.col("user_id").alias("u"), "v", "mutual_friends")
+
+
 def recommend_friends(users: DataFrame, n: int = 10, block: int = 1000, user_ids: Iterable[str] | None = None) -> DataFrame:
     """For every user, or those in ``user_ids``, the ``n`` non-friends sharing the most friends with them.
 
-    Mutual friends of (u, v) are the ids both list.  The pairs are found by
-    joining the friend lists on the shared id.  The users who list an id are cut
-    into blocks of about ``block``, and each pair of blocks is a join key of its
-    own, so no key holds more than ``block`` squared pairs however widely an id
-    is listed.  Counts are pre-aggregated per pair before the top-n.
+    Mutual friends of (u, v) are the ids both list.  Pairs that share an id
+    listed by at most ``block`` users are found by joining the friend lists on
+    it.  Pairs that share only more widely listed ids are too many to write
+    out: of them, each user meets the best ones only, from a ranking that all
+    users with the same such ids have in common.
     """
     edges = friend_edges(users)
-    listed = edges.groupBy("friend_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    cut = edges.join(listed, "friend_id").withColumn("own", F.pmod(F.xxhash64("user_id"), "blocks").cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    left = cut.select(F.col("user_id").alias("u"), F.col("friend_id").alias("f"), F.col("own").alias("i"), F.col("other").alias("j"))
+    listed = edges.groupBy("friend_id").agg((F.count(F.lit(1)) > block).alias("is_wide"))
+    marked = edges.join(listed, "friend_id")
+    wide = marked.filter("is_wide").groupBy("user_id").agg(F.sort_array(F.collect_list("friend_id")).alias("ids"))
+    few = marked.filter(~F.col("is_wide"))
+    left, right = few.select(F.col("user_id").alias("u"), F.col("friend_id").alias("f")), few.select(F.col("user_id").alias("v"), F.col("friend_id").alias("f"))
+    best = _sharing_wide_ids(wide, edges, n)
     if user_ids is not None:
-        left = left.filter(F.col("u").isin(list(user_ids)))
-    right = cut.select(F.col("user_id").alias("v"), F.col("friend_id").alias("f"), F.col("other").alias("i"), F.col("own").alias("j"))
-    mutual = (
-        left.join(right, ["f", "i", "j"])
-        .filter(F.col("u") != F.col("v"))
-        .groupBy("u", "v")
-        .agg(F.count(F.lit(1)).alias("mutual_friends"))
-    )
+        left, best = (side.filter(F.col("u").isin(list(user_ids))) for side in (left, best))
+    met = left.join(right, "f").filter(F.col("u") != F.col("v")).groupBy("u", "v").agg(F.count(F.lit(1)).alias("few"))
+    both = F.size(F.array_intersect("u_ids", "v_ids"))
+    whole = met.join(wide.toDF("u", "u_ids"), "u", "left").join(wide.toDF("v", "v_ids"), "v", "left").select(
+        "u", "v", (F.col("few") + F.when(F.col("u_ids").isNotNull() & F.col("v_ids").isNotNull(), both).otherwise(0)).alias("mutual_friends"))
+    # A pair in both has its whole count in the first, which is the larger one.
+    mutual = whole.union(best.filter(F.col("u") != F.col("v"))).groupBy("u", "v").agg(F.max("mutual_friends").alias("mutual_friends"))
     already = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v"))
     known = users.select(F.col("user_id").alias("v"))
     cands = mutual.join(already, ["u", "v"], "left_anti").join(known, "v", "left_semi")

@@ -125,3 +125,15 @@ def test_friend_join_in_blocks_equals_whole(t):
     plain = sorted(map(tuple, RC.recommend_friends(t.users, block=10**9).collect()))
     in_blocks = sorted(map(tuple, RC.recommend_friends(t.users, block=3).collect()))
     assert plain == in_blocks
+
+
+def test_widely_listed_friends_are_not_paired(spark):
+    from storelens.operators import recommend as RC
+
+    # Made-up users who all list h; some list each other too.
+    rows = [(f"u{i:03}", f"h, u{(i + 1) % 300:03}" if i % 3 else "h") for i in range(300)]
+    users = spark.createDataFrame(rows, "user_id string, friends string")
+    wide = spark.createDataFrame([(u, ["h"]) for u, _ in rows], "user_id string, ids array<string>")
+    assert RC._sharing_wide_ids(wide, RC.friend_edges(users), 2).count() <= 300 * 5
+    plain = sorted(map(tuple, RC.recommend_friends(users, n=2, block=10**9).collect()))
+    assert len(plain) == 600 and plain == sorted(map(tuple, RC.recommend_friends(users, n=2, block=10).collect()))
