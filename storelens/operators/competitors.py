@@ -16,8 +16,9 @@ once without a de-duplicating shuffle.  Where many businesses of a category
 share a cell, both sides are cut into blocks that meet pair by pair, so no join
 key holds more than one pair of blocks.
 
-The attribute statistics build on the same pairs, carrying each competitor's
-attribute keys and price along, and reduce them with one partial aggregate.
+The attribute statistics build on the same pairs and reduce them with one partial
+aggregate.  What is counted of a competitor is put together once per business,
+before the join, since there are far more pairs than businesses.
 """
 
 from __future__ import annotations
@@ -39,14 +40,28 @@ _CELL_EPS = 1e-9
 
 
 def _prepared(business: DataFrame) -> DataFrame:
-    attrs = raw_attribute_map("attributes")
-    return business.select(
+    attrs = F.col("attrs")  # a column of its own, so that the text is parsed once
+    rows = business.withColumn("attrs", raw_attribute_map("attributes")).select(
         "business_id", "name", "stars", "attributes", "latitude", "longitude",
         F.array_distinct(split_items("categories")).alias("cats"),
         F.coalesce(F.map_keys(attrs), F.array().cast("array<string>")).alias("attr_keys"),
         F.coalesce(F.array_contains(F.map_keys(attrs), PRICE_KEY), F.lit(False)).alias("has_price"),
         normalize_value(F.element_at(attrs, F.lit(PRICE_KEY))).alias("price"),
     )
+    keys = F.transform(F.filter("attr_keys", lambda k: k != PRICE_KEY), lambda k: F.struct(F.lit(0).alias("kind"), k.alias("key")))
+    marker = F.array(F.struct(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("key")))
+    price = F.when(F.col("has_price"), F.array(F.struct(F.lit(2).alias("kind"), F.col("price").alias("key")))).otherwise(
+        F.array().cast("array<struct<kind:int,key:string>>"))
+    return rows.withColumn("counted", F.concat(keys, marker, price))
+
+
+def _per_category(side: DataFrame, cats: str, prefix: str = "") -> DataFrame:
+    """A row for each category ``cat``, with the row's smaller categories in ``lower`` and a 64-bit summary of these in ``bits``."""
+    def bit(c):
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(c), F.lit(64)).cast("int"))
+
+    return side.withColumn("cat", F.explode(cats)).withColumn(f"{prefix}lower", F.filter(cats, lambda c: c < F.col("cat"))).withColumn(
+        f"{prefix}bits", F.aggregate(f"{prefix}lower", F.lit(0).cast("long"), lambda bits, c: bits.bitwiseOR(bit(c))))
 
 
 def _in_blocks(c: DataFrame, t: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
@@ -76,23 +91,22 @@ def competitor_pairs(
     box_deg: float | None = 0.3,
     block: int = 1000,
 ) -> DataFrame:
-    """All (target, competitor) pairs with the competitor's columns and attribute summary.
+    """All (target, competitor) pairs with the competitor's columns and what is counted of it.
 
     Without ``box_deg`` only the distance counts, also across the 180th meridian.
     Columns: ``target_id, business_id, name, stars, attributes, distance_km,
-    common_categories, attr_keys, has_price, price``.
+    common_categories, counted``.
     """
     if box_deg is not None and box_deg <= 0:
         raise ValueError("box_deg must be a positive number of degrees")
     # Degrees of latitude that the search reaches.
     reach = math.degrees(max_km / EARTH_RADIUS_KM) if box_deg is None else float(box_deg)
     placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("stars").isNotNull()
-    c = _prepared(business).filter(placed).select(
-        "business_id", "name", "stars", "attributes", "latitude", "longitude", "cats", "attr_keys", "has_price", "price",
+    c = _per_category(_prepared(business).filter(placed).select(
+        "business_id", "name", "stars", "attributes", "latitude", "longitude", "cats", "counted",
         F.floor(F.col("latitude") / reach).alias("clat"),
         F.floor(F.col("longitude") / reach).alias("clon"),
-        F.explode("cats").alias("cat"),
-    )
+    ), "cats")
 
     def cells(v, width):
         return F.sequence(F.floor((v - width) / reach - _CELL_EPS), F.floor((v + width) / reach + _CELL_EPS))
@@ -104,17 +118,14 @@ def competitor_pairs(
         lon_cells = F.array_distinct(F.concat(*[cells(lon + turn, width) for turn in (-360, 0, 360)]))
     else:
         lon_cells = cells(lon, F.lit(reach))
-    t = (
+    t = _per_category(
         _prepared(targets if targets is not None else business).filter(placed)
         .select(
             F.col("business_id").alias("t_id"), F.col("stars").alias("t_stars"), lat.alias("t_lat"), lon.alias("t_lon"),
             F.col("cats").alias("t_cats"), cells(lat, F.lit(reach)).alias("lat_cells"), lon_cells.alias("lon_cells"),
-        )
-        .withColumn("clat", F.explode("lat_cells"))
-        .withColumn("clon", F.explode("lon_cells"))
-        .withColumn("cat", F.explode("t_cats"))
-        .drop("lat_cells", "lon_cells")
-    )
+        ),
+        "t_cats", "t_",
+    ).withColumn("clat", F.explode("lat_cells")).withColumn("clon", F.explode("lon_cells")).drop("lat_cells", "lon_cells")
     c, t = _in_blocks(c, t, block)
     names = ("clat", "clon", "cat", "i", "j")
     t = t.withColumnsRenamed({n: f"t_{n}" for n in names})
@@ -129,14 +140,15 @@ def competitor_pairs(
         & (F.col("stars") >= F.col("t_stars"))
         & in_box
         & (F.col("t_id") != F.col("business_id"))
-        & (F.col("cat") == F.array_min(shared))
+        # The smallest category they share: no smaller one is in both lists, as mostly the summaries tell.
+        & ((F.col("t_bits").bitwiseAND(F.col("bits")) == 0) | ~F.arrays_overlap("t_lower", "lower"))
         & (dist <= max_km)
     )
     return t.join(c.hint("merge"), cond, "inner").select(
         F.col("t_id").alias("target_id"),
         "business_id", "name", "stars", "attributes", dist.alias("distance_km"),
         F.array_sort(shared).alias("common_categories"),
-        "attr_keys", "has_price", "price",
+        "counted",
     )
 
 
@@ -160,17 +172,9 @@ def _profile_counts(pairs: DataFrame) -> DataFrame:
     One exploded aggregate over the pairs; the marker element of kind 1 makes
     every competitor count once towards the denominator, attributes or not.
     """
-    keys = F.transform(
-        F.filter("attr_keys", lambda k: k != PRICE_KEY),
-        lambda k: F.struct(F.lit(0).alias("kind"), k.alias("key")),
-    )
-    marker = F.array(F.struct(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("key")))
-    price = F.when(
-        F.col("has_price"),
-        F.array(F.struct(F.lit(2).alias("kind"), F.col("price").alias("key"))),
-    ).otherwise(F.array().cast("array<struct<kind:int,key:string>>"))
     return (
-        pairs.select("target_id", F.explode(F.concat(keys, marker, price)).alias("e"))
+        # No competitor's array is empty.  The outer form keeps Spark from testing that on each of them before the join.
+        pairs.select("target_id", F.explode_outer("counted").alias("e"))
         .groupBy("target_id", F.col("e.kind").alias("kind"), F.col("e.key").alias("key"))
         .agg(F.count(F.lit(1)).alias("count"))
     )

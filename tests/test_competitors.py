@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -96,6 +97,13 @@ def test_exploded_rows_are_not_broadcast(spark):
     assert "Broadcast" not in CP.find_competitors(df)._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("counted", [CP.competitor_attribute_stats])
+def test_what_is_counted_is_put_together_before_the_pairs(spark, counted):
+    df = spark.createDataFrame([("b", "n", 3.0, None, 10.0, 10.0, "A")], SCHEMA)
+    plan = counted(df)._jdf.queryExecution().executedPlan().toString()
+    assert "explode(counted" in plan and "Broadcast" not in plan
+
+
 def test_a_dense_cell_is_joined_in_blocks(spark):
     df = spark.createDataFrame([(f"b{i}", "n", 3.0, None, 10.0, 10.0, "A") for i in range(60)], SCHEMA)
     pairs = CP.competitor_pairs(df, block=7).select("target_id", "business_id").collect()
