@@ -97,7 +97,7 @@ def test_exploded_rows_are_not_broadcast(spark):
     assert "Broadcast" not in CP.find_competitors(df)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("counted", [CP.competitor_attribute_stats, CP.competitor_gap])
+@pytest.mark.parametrize("counted", [CP.competitor_attribute_stats, CP.competitor_gap, CP.competitor_price_mode])
 def test_what_is_counted_is_put_together_before_the_pairs(spark, counted):
     df = spark.createDataFrame([("b", "n", 3.0, None, 10.0, 10.0, "A")], SCHEMA)
     plan = counted(df)._jdf.queryExecution().executedPlan().toString()
