@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import STOP_WORDS, word_array
-from storelens.sources.tables import spread
+
+
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly over all cores: its rows take long for their size, and Spark makes tasks by size and by file."""
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def review_themes(review: DataFrame, work: str, themes: int = 10, words: int = 10, vocabulary: int = 20_000) -> DataFrame:
@@ -24,13 +28,13 @@ def review_themes(review: DataFrame, work: str, themes: int = 10, words: int = 1
     """
     spark = review.sparkSession
     tokens = F.filter(word_array(F.coalesce("text", F.lit(""))), lambda w: (w != "") & ~w.isin(*STOP_WORDS))
-    spread(review.select("review_id", "text")).select("review_id", tokens.alias("tokens")).write.parquet(f"{work}/tokens")
+    _dealt(review.select("review_id", "text")).select("review_id", tokens.alias("tokens")).write.parquet(f"{work}/tokens")
     texts = spark.read.parquet(f"{work}/tokens")
     if texts.filter(F.size("tokens") > 0).isEmpty():
         return texts.select("review_id", F.explode(F.sequence(F.lit(0), F.lit(themes - 1))).alias("theme"), F.lit(0.0).alias("share"), F.array().cast("array<string>").alias("words"))
     counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, maxDF=0.5).fit(texts)
     counter.transform(texts).select("review_id", "features").write.parquet(f"{work}/counts")
-    counts = spread(spark.read.parquet(f"{work}/counts"))
+    counts = _dealt(spark.read.parquet(f"{work}/counts"))
     model = LDA(k=themes, maxIter=20, subsamplingRate=0.1, optimizer="online", seed=1).fit(counts)
     typical = [(r["theme"], [counter.vocabulary[i] for i in r["termIndices"]]) for r in model.describeTopics(words).toDF("theme", "termIndices", "weights").collect()]  # a row a theme
     shares = model.transform(counts).select("review_id", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share"))

@@ -85,3 +85,11 @@ def test_planted_themes(spark, tmp_path):
     right = sum(best[i][1] == ("food", "room", "tour")[int(i[0])] for i, _ in rows)
     assert right >= 0.98 * len(rows) and best["none"][0] == best["stop"][0] == 0
     assert {x["share"] for x in review_themes(review.filter("text is null"), str(tmp_path / "x")).collect()} == {0.0}
+
+
+def test_themes_of_one_file_are_found_by_many_tasks(spark, tmp_path):
+    rows = [(f"r{i}", f"{('tasty', 'clean')[i % 2]} dish{i % 7}") for i in range(400)]
+    got = review_themes(spark.createDataFrame(rows, "review_id string, text string").coalesce(1), str(tmp_path / "w"), themes=2)
+    cores = spark.sparkContext.defaultParallelism
+    assert len(list((tmp_path / "w" / "tokens").glob("*.parquet"))) >= cores and got.rdd.getNumPartitions() >= cores
+    assert got.count() == 800
