@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import checkins, duplicates, rating_model, rating_periods, reviewer_sketches
 from storelens.operators.category_sets import category_combinations
+from storelens.operators.keywords import business_keywords
 from storelens.sources.sinks import read_published
 from storelens.streaming.business_checkins import checkins_so_far, start_checkin_stream
 
@@ -174,3 +175,12 @@ def test_checkins_arrive_late_and_twice_across_a_restart(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(args[2]).select("business_id", "item").collect()] == [("c", "soon")]
     every = checkins.checkin_events(spark.read.parquet(source)).filter("checkin_time is not null and business_id is not null").count()
     assert sum(n for _, _, n in got) == every
+
+
+def test_words_are_counted_once_and_some_reviews_at_a_time(spark):
+    rows = [("abc"[i % 3], f"own{'abc'[i % 3]} place") for i in range(60)] + [("a", None), (None, "lost")]
+    review = spark.createDataFrame(rows, "business_id string, text string").coalesce(1)
+    got = business_keywords(spark.createDataFrame([(b,) for b in "abc"], "business_id string"), review, at_once=20)
+    assert sorted(map(tuple, got.collect())) == [(b, f"own{b}", 20, round(20 * math.log(3), 6)) for b in "abc"]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode(split(") == 1 and "RoundRobinPartitioning(4)" in plan
