@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storelens.operators.rating_model import numbered
 from storelens.operators.recommend import friend_edges
 
+LINKS_A_TASK = 500_000
+
 
 def _friendships(users: DataFrame, numbers: DataFrame) -> DataFrame:
     """``a, b``: two numbers for each pair of users of whom one lists the other, in both directions."""
@@ -15,6 +18,14 @@ def _friendships(users: DataFrame, numbers: DataFrame) -> DataFrame:
     return listed.select("a", "b").union(listed.select("b", "a")).distinct()
 
 
+def _in_place(links: DataFrame) -> DataFrame:
+    """``links`` dealt out by ``b`` and kept there: all rounds of a level join the same ones, so only what changes has to move."""
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_A_TASK)
+    placed = links.repartition(tasks, "b").persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()  # only of rows that are there does Spark know how they are dealt out; others it would deal out for each join
+    return placed
+
+
 def _moves(nodes: DataFrame, links: DataFrame, m: int, first: bool) -> DataFrame:
     """``nodes`` with the community ``next`` that each goes to, and what its present one has: ``inside`` links to it, ``total`` degree.
 
@@ -24,7 +35,9 @@ def _moves(nodes: DataFrame, links: DataFrame, m: int, first: bool) -> DataFrame
     """
     totals = nodes.groupBy("community").agg(F.sum("degree").alias("total"))
     there = nodes.select(F.col("node").alias("b"), "community").join(totals, "community")
-    options = links.join(there, "b").groupBy(F.col("a").alias("node"), "community", "total").agg(F.sum("weight").alias("inside"))
+    # Dealt out by node at once: counting, rating and choosing then happen where the rows are.
+    heard = links.join(there, "b").select(F.col("a").alias("node"), "community", "total", "weight").repartition("node")
+    options = heard.groupBy("node", "community", "total").agg(F.sum("weight").alias("inside"))
     own = F.col("community") == F.col("present")
     others = F.col("total") - F.when(own, F.col("degree")).otherwise(0)
     gain = F.round(F.col("inside") / m - F.col("degree") * (others / (2.0 * m * m)), 15)
@@ -64,18 +77,20 @@ def friend_communities(users: DataFrame, work: str, least_gain: float = 0.003) -
     nodes = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")).withColumn("within", F.lit(0).cast("long"))
     members, level, n = nodes.select(F.col("node").alias("number"), "node"), 0, 0
     while m:
+        placed = _in_place(links)
         state = nodes.select("node", "degree", "within", F.col("node").alias("community"), F.xxhash64("node").alias("draw"))
         best, reached, behind = None, float("-inf"), 0
         while behind < 2:
             seen = Observation()
             share = (F.col("within") + F.col("inside") / 2) / m - F.col("degree") * (F.col("total") / (4.0 * m * m))
-            moved = written(_moves(state, links, m, n == 0).observe(seen, F.sum(share).alias("modularity")), f"round-{n}")
+            moved = written(_moves(state, placed, m, n == 0).observe(seen, F.sum(share).alias("modularity")), f"round-{n}")
             now = seen.get["modularity"]
             behind = 0 if now > reached + least_gain else behind + 1
             if now > reached:
                 best, reached = moved, now
             # The draw is a column, so that all rounds run the same generated code.
             state, n = moved.select("node", "degree", "within", F.col("next").alias("community"), F.xxhash64("draw").alias("draw")), n + 1
+        placed.unpersist()
         if best.filter("node <> community").isEmpty():
             break
         level += 1

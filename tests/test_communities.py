@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from storelens.operators.communities import friend_communities
+from storelens.operators.communities import _in_place, _moves, friend_communities
 
 USERS = "user_id string, friends string"
 
@@ -50,6 +50,23 @@ def test_communities(spark, tmp_path):
     assert sum(together) >= 0.9 * len(together)
 
 
+def test_links_stay_in_place(spark):
+    """A round deals out what each node hears once, and the links not at all."""
+    links = spark.range(40).selectExpr("id % 8 a", "id % 5 b", "1L weight")
+    nodes = spark.range(8).selectExpr("id node", "5L degree", "0L within", "id community", "id draw")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = _in_place(links)
+        plan = _moves(nodes, placed, 20, False)._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if " Exchange " in line and "REPARTITION_BY_NUM" not in line]
+        # Degrees by community, communities to their totals, these to the links, what is heard, and the nodes to it.
+        assert len(moved) == 5, plan
+        placed.unpersist()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_nobody_has_friends(spark, tmp_path):
     users = spark.createDataFrame([("a", "None"), ("b", "gone")], USERS)
     assert sorted(map(tuple, friend_communities(users, str(tmp_path / "a")).collect())) == [("a", "a"), ("b", "b")]
