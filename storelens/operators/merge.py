@@ -54,23 +54,37 @@ def pick_latest_reviews(parsed: DataFrame, keep_line: bool = False) -> DataFrame
 
 def upsert_reviews(review: DataFrame, feed: DataFrame, line_col: str = LINE_COLUMN) -> DataFrame:
     """Stored reviews whose id is not in the feed, unchanged, plus one feed row per feed id."""
-    incoming = latest_feed_reviews(feed, line_col).select(*REVIEW_COLUMNS)
+    return upsert_parsed_reviews(review, parse_review_lines(feed, line_col, keep_line=True))
+
+
+def upsert_parsed_reviews(review: DataFrame, parsed: DataFrame) -> DataFrame:
+    """:func:`upsert_reviews` with a feed that is parsed already (with ``_line``)."""
+    incoming = pick_latest_reviews(parsed.filter(F.col("review_id").isNotNull())).select(*REVIEW_COLUMNS)
     kept = review.join(incoming.select("review_id"), "review_id", "left_anti").select(*REVIEW_COLUMNS)
     return kept.unionByName(incoming)
 
 
 def latest_feed_users(feed: DataFrame, line_col: str = LINE_COLUMN) -> DataFrame:
     """One parsed row per user id with the seven stored columns: the greatest raw line wins."""
-    parsed = parse_user_lines(feed, line_col, keep_line=True).filter(F.col("user_id").isNotNull())
+    return pick_latest_users(parse_user_lines(feed, line_col, keep_line=True))
+
+
+def pick_latest_users(parsed: DataFrame) -> DataFrame:
+    """Reduce parsed user rows (with ``_line``) to the winning row per ``user_id``."""
     best = F.max(F.struct(F.col("_line"), *[F.col(c) for c in USER_TABLE_COLUMNS if c != "user_id"]))
-    return parsed.groupBy("user_id").agg(best.alias("_b")).select(
+    return parsed.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(best.alias("_b")).select(
         "user_id", *[F.col(f"_b.{c}").alias(c) for c in USER_TABLE_COLUMNS if c != "user_id"]
     )
 
 
 def upsert_users(users: DataFrame, feed: DataFrame, line_col: str = LINE_COLUMN) -> DataFrame:
     """One row per user id in ``users`` or the feed; feed values replace all seven columns."""
-    incoming = latest_feed_users(feed, line_col)
+    return upsert_parsed_users(users, parse_user_lines(feed, line_col, keep_line=True))
+
+
+def upsert_parsed_users(users: DataFrame, parsed: DataFrame) -> DataFrame:
+    """:func:`upsert_users` with a feed that is parsed already (with ``_line``)."""
+    incoming = pick_latest_users(parsed)
     kept = users.join(incoming.select("user_id"), "user_id", "left_anti").select(*USER_TABLE_COLUMNS)
     return kept.unionByName(incoming.select(*USER_TABLE_COLUMNS))
 

@@ -23,7 +23,7 @@ from storelens.operators import checkins as C
 from storelens.operators import reviews as R
 from storelens.operators import text as T
 from storelens.operators import users as U
-from storelens.operators.merge import upsert_reviews, upsert_users
+from storelens.operators.merge import upsert_parsed_reviews, upsert_parsed_users
 from storelens.sources.ingest import parse_review_lines, parse_user_lines
 from storelens.sources.sinks import commit, latest_paths, new_version, publish_group, write_version
 from storelens.sources.tables import spread
@@ -182,12 +182,21 @@ def load_exports_and_refresh(tables: Inputs, target: str) -> DataFrame:
     ``report, result, rows``; the merged tables and rejected lines are in report ``load``.
     """
     version = new_version()
-    loaded = write_version({
-        "review": upsert_reviews(tables["review"], tables["review_feed"]),
-        "users": upsert_users(tables["users"], tables["user_feed"]),
-        "rejected_reviews": parse_review_lines(tables["review_feed"], keep_line=True).filter("review_id IS NULL").select("_line"),
-        "rejected_users": parse_user_lines(tables["user_feed"], keep_line=True).filter("user_id IS NULL").select("_line"),
-    }, target, version)
+    # The merges and the rejected lines read the same parsed exports.
+    reviews = parse_review_lines(tables["review_feed"], keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
+    users = parse_user_lines(tables["user_feed"], keep_line=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for parsed in (reviews, users):
+            parsed.count()
+        loaded = write_version({
+            "review": upsert_parsed_reviews(tables["review"], reviews),
+            "users": upsert_parsed_users(tables["users"], users),
+            "rejected_reviews": reviews.filter("review_id IS NULL").select("_line"),
+            "rejected_users": users.filter("user_id IS NULL").select("_line"),
+        }, target, version)
+    finally:
+        reviews.unpersist()
+        users.unpersist()
     spark = tables["review"].sparkSession
     merged = {name: spark.read.parquet(path) for _, name, path, _ in loaded if name in ("review", "users")}
     with cached_inputs({**{n: tables[n] for n in ("business", "checkin", "tip")}, **merged}, ("business", "review", "users", "checkin", "tip"), word_lists=True) as inputs:

@@ -151,3 +151,23 @@ def test_reads_after_compaction_skip_folded_change_sets(spark):
     assert texts() == {"a": "third", "b": "only"}
     assert S.compact(spark, f"{base}/table") == 2 and S.compact(spark, f"{base}/table") == 2
     assert texts() == {"a": "third", "b": "only"}
+
+
+def test_exports_are_parsed_once(spark, monkeypatch):
+    """The merged tables and the rejected lines all come from cached parsed lines."""
+    plans = {}
+
+    class Looked(Exception):
+        pass
+
+    def look(results, *_):
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in results.items()})
+        raise Looked
+
+    monkeypatch.setattr(RP, "write_version", look)
+    feed = spark.createDataFrame([('{"review_id": "r", "user_id": "u"}',), ("no object",)], "json_body string")
+    review = spark.createDataFrame([], "review_id string, user_id string, business_id string, stars double, useful long, funny long, cool long, text string, date string")
+    users = spark.createDataFrame([], "user_id string, name string, review_count long, yelping_since string, friends string, fans long, elite string")
+    with pytest.raises(Looked):
+        RP.load_exports_and_refresh({"review": review, "users": users, "review_feed": feed, "user_feed": feed}, "not written")
+    assert len(plans) == 4 and all("InMemoryTableScan" in plan for plan in plans.values())
